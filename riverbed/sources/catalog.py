@@ -19,11 +19,12 @@ def use_namespace(spark: SparkSession, name: str, location: str | None = None) -
     spark.catalog.setCurrentDatabase(name)
 
 
-def declare_json_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
-    """Declare a typed table over JSON files in place (subfolders included);
-    the declaration is applied on read and nothing is copied."""
+def declare_table(spark: SparkSession, name: str, path: str, schema: StructType,
+                  source: str = "json") -> DataFrame:
+    """Declare a typed table over files in place (subfolders included); the
+    declaration is applied on read and nothing is copied."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="json", schema=schema,
+    spark.catalog.createTable(name, path=path, source=source, schema=schema,
                               recursiveFileLookup="true")
     return spark.table(name)
 
