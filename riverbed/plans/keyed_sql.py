@@ -62,3 +62,10 @@ LOOKUP_SONG_LISTENERS_SQL = f"""
 SELECT userId, first_name, last_name FROM ({LISTENERS_BY_SONG_SQL}) k
 WHERE song_title = '{LOOKUP_TITLE}' ORDER BY userId
 """
+
+KEYED_TABLES_BUILD_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS output_name, count(*) AS row_count FROM ({sql}) q"
+    for name, sql in [("event_datafile", EVENT_CSV_CONSOLIDATION_SQL),
+                      ("songs_by_session_id", SONGS_BY_SESSION_SQL),
+                      ("songs_by_user_id", SONGS_BY_USER_SESSION_SQL),
+                      ("songs_by_song_title", LISTENERS_BY_SONG_SQL)])

@@ -356,3 +356,13 @@ def dq_column_count_rule_job(spark: SparkSession, root: str) -> DataFrame:
     c, a, s = _landing(spark, root)
     zw = promote_zones(spark, c, a, s, work_dir(spark, "lake_rules"))
     return zw.report_frame()
+
+
+def json_zone_append_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trusted phone readings to an empty zone twice, in two runs;
+    the catalog table is created by the first and read back after the second."""
+    c, a, _ = _landing(spark, root)
+    rows = accelerometer_trusted(a, customer_trusted(c))
+    zw = ZoneWriter(spark, work_dir(spark, "zone_append"))
+    zw.write(rows, "accelerometer", "trusted", "accelerometer_trusted")
+    return zw.write(rows, "accelerometer", "trusted", "accelerometer_trusted")

@@ -111,3 +111,7 @@ reach(src, dst) AS (
 comp AS (SELECT src AS email, min(dst) AS group_id FROM reach GROUP BY src)
 SELECT email, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp
 """
+
+JSON_ZONE_APPEND_SQL = f"""
+SELECT * FROM ({ACCELEROMETER_TRUSTED_SQL}) a UNION ALL SELECT * FROM ({ACCELEROMETER_TRUSTED_SQL}) b
+"""

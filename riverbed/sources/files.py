@@ -116,15 +116,16 @@ def prefix_scan_json(spark: SparkSession, root: str, prefix: str, schema: Struct
 
 
 def csv_dir_scan(spark: SparkSession, root: str, schema: StructType,
-                 file_column: str | None = "src_file") -> DataFrame:
+                 file_column: str | None = "src_file", relative_to: str | None = None) -> DataFrame:
     """Every CSV file below ``root`` at any depth, each header skipped, every
     field kept as text exactly as written: quoted commas and doubled quotes are
-    decoded, blanks are kept, an empty quoted field stays ``''``."""
+    decoded, blanks are kept, an empty quoted field stays ``''``.  The file
+    column holds paths relative to ``relative_to`` (default ``root``)."""
     df = spark.read.csv(root, schema=schema, header=True, quote='"', escape='"',
                         encoding="UTF-8", recursiveFileLookup=True,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         nullValue=_NO_NULL_MARKER, mode="FAILFAST")
     cols = [F.col(c) for c in schema.fieldNames()]
     if file_column:
-        cols = [relative_file_path(root).alias(file_column)] + cols
+        cols = [relative_file_path(relative_to or root).alias(file_column)] + cols
     return df.select(*cols)

@@ -1,0 +1,57 @@
+"""Keyed merge of each micro-batch into a persistent table.
+
+Every batch writes a complete new version of the table, computed from the
+previous version and the batch, under ``v=<batch id>``.  A replayed batch
+after a failure rewrites the same version from the same inputs, so the merge
+is idempotent; readers take the highest complete version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from riverbed.streaming.ingest import file_stream, run_available
+
+_LOG = "_commits"
+
+
+def _versions(spark: SparkSession, table_root: str) -> list[int]:
+    """Committed batch ids, from the table's small commit log."""
+    try:
+        log = spark.read.schema("batch bigint").json(f"{table_root}/{_LOG}")
+    except AnalysisException:
+        return []
+    return sorted(r.batch for r in log.collect())
+
+
+def latest_version(spark: SparkSession, table_root: str, schema: StructType,
+                   before: int | None = None) -> DataFrame:
+    """The newest committed version (older than ``before`` if given), or an
+    empty frame."""
+    vs = [v for v in _versions(spark, table_root) if before is None or v < before]
+    if not vs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_root}/v={vs[-1]}")
+
+
+def merge_stream(spark: SparkSession, root: str, pattern: str, source_schema: StructType,
+                 table_root: str, table_schema: StructType,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> None:
+    """Merge every micro-batch of a landing stream into a versioned table."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current = latest_version(spark, table_root, table_schema, before=batch_id)
+        merged = merge(current, batch)
+        path = f"{table_root}/v={batch_id}"
+        merged.write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode(
+            "overwrite").json(f"{table_root}/{_LOG}/b={batch_id}")
+
+    stream = file_stream(spark, root, pattern, source_schema, max_files_per_trigger=max_files_per_trigger,
+                         file_column="src_file")
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
