@@ -69,21 +69,24 @@ def json_load_declared(spark: SparkSession, path: str, schema: StructType,
         target = by_lower.get(k.lower())
         if target is not None:
             variants[target].append(k)
-    read_fields, out_cols = [], []
+    read_fields, alias_fields, out_cols = [], [], []
     for f in schema.fields:
-        spellings = variants[f.name] or [f.name]
-        names = []
-        for i, s in enumerate(spellings):
-            alias = f"__{f.name}_{i}"
+        aliases = []
+        for i, s in enumerate(variants[f.name] or [f.name]):
+            alias = f"_{len(read_fields)}"
             read_fields.append(StructField(s, f.dataType, True))
-            names.append((s, alias))
-        out_cols.append((f.name, [s for s, _ in names]))
-    read_schema = StructType(read_fields)
+            alias_fields.append(StructField(alias, f.dataType, True))
+            aliases.append(alias)
+        out_cols.append((f.name, aliases))
+    # Keys are matched exactly by the parser, then the struct is recast by
+    # position to unique names: spellings differing only in case would be
+    # ambiguous to name-based field access.
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    parsed = lines.select(F.from_json("value", read_schema, {"mode": "FAILFAST"}).alias("j"))
+    parsed = lines.select(F.from_json("value", StructType(read_fields), {"mode": "FAILFAST"})
+                          .cast(StructType(alias_fields)).alias("j"))
     cols = []
-    for name, spellings in out_cols:
-        exprs = [parsed["j"][s] for s in spellings]
+    for name, aliases in out_cols:
+        exprs = [F.col(f"j.{a}") for a in aliases]
         cols.append((exprs[0] if len(exprs) == 1 else F.coalesce(*exprs)).alias(name))
     return parsed.select(*cols)
 
