@@ -1,9 +1,10 @@
-"""Top-k per group with ties, in two stages so no group lands in one task.
+"""Top-k per group with ties.
 
-Stage one ranks items inside ``(group, salt)`` slices, where the salt is a hash
-of the item; an item of global rank <= k has slice rank <= k, so only slice
-winners survive.  Stage two ranks those candidates per group.  Rank is
-``1 + number of items with strictly more``, so ties at the boundary all stay.
+Rank is ``1 + number of items with strictly more``, so ties at the boundary
+all stay.  The plan filters on ``rank() <= k``, which Spark executes with a
+partial window-group limit before the shuffle: each map task forwards at most
+its own top k (with ties) per group, so a group holding most of the rows
+never sends them all to one task.
 """
 
 from __future__ import annotations
@@ -15,13 +16,9 @@ from pyspark.sql import functions as F
 
 
 def top_k_with_ties(df: DataFrame, group: Sequence[str], item: Sequence[str], score: str,
-                    k: int, rank_col: str = "rank", salts: int = 64) -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` (one per group and item) whose rank by ``score``
     descending within ``group`` is at most ``k``."""
-    group, item = list(group), list(item)
-    salt = F.pmod(F.xxhash64(*item), F.lit(salts))
-    w1 = Window.partitionBy(*group, "_salt").orderBy(F.col(score).desc())
-    cand = (df.withColumn("_salt", salt).withColumn("_r1", F.rank().over(w1))
-            .where(F.col("_r1") <= k).drop("_salt", "_r1"))
-    w2 = Window.partitionBy(*group).orderBy(F.col(score).desc())
-    return cand.withColumn(rank_col, F.rank().over(w2).cast("int")).where(F.col(rank_col) <= k)
+    w = Window.partitionBy(*group).orderBy(F.col(score).desc())
+    ranked = df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

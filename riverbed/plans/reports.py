@@ -20,6 +20,7 @@ from riverbed.operators.latest import latest_per_key, merge_latest
 from riverbed.operators.sequence import with_previous, with_running_sum
 from riverbed.operators.topk import top_k_with_ties
 from riverbed.plans.star import songplays_all, time_from_events
+from riverbed.session import reliable_checkpoint
 from riverbed.sources.tables import read_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -154,13 +155,17 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions rebuilt from event times: a new one starts after a gap longer
     than ``gap_ms``.  Per-user order is handled in day buckets, see
-    :mod:`riverbed.operators.sequence`."""
-    pairs = (known_user(events).where(F.col("ts").isNotNull())
-             .select(F.col("userId").alias("user_id"), "ts").distinct()
-             .withColumn("_day", int_div("ts", MS_PER_DAY)))
+    :mod:`riverbed.operators.sequence`.  The distinct (user, time) pairs and
+    the session-start flags are checkpointed, so the log is scanned once and
+    each step reads a compact table."""
+    pairs = reliable_checkpoint(
+        known_user(events).where(F.col("ts").isNotNull())
+        .select(F.col("userId").alias("user_id"), "ts").distinct()
+        .withColumn("_day", int_div("ts", MS_PER_DAY)))
     p = with_previous(pairs, ["user_id"], ["ts"], "_day", ["ts"])
-    p = p.withColumn("_new", F.when(F.col("prev_ts").isNull() |
-                                    (F.col("ts") - F.col("prev_ts") > gap_ms), 1).otherwise(0))
+    p = reliable_checkpoint(p.withColumn(
+        "_new", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), 1)
+        .otherwise(0)))
     s = with_running_sum(p, ["user_id"], ["ts"], "_day", "_new", "session_no")
     return (s.groupBy("user_id", F.col("session_no").cast("int").alias("session_no"))
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
@@ -170,12 +175,14 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
 def user_level_history(events: DataFrame) -> DataFrame:
     """Type-2 periods of each user's level: runs of equal level in ts order
     (ties by level), with the next period's start as ``valid_to``."""
-    rows = (known_user(events).where(F.col("level").isNotNull() & F.col("ts").isNotNull())
-            .select(F.col("userId").alias("user_id"), "ts", "level").distinct()
-            .withColumn("_day", int_div("ts", MS_PER_DAY)))
+    rows = reliable_checkpoint(
+        known_user(events).where(F.col("level").isNotNull() & F.col("ts").isNotNull())
+        .select(F.col("userId").alias("user_id"), "ts", "level").distinct()
+        .withColumn("_day", int_div("ts", MS_PER_DAY)))
     p = with_previous(rows, ["user_id"], ["ts", "level"], "_day", ["level"])
-    starts = (p.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
-              .select("user_id", F.col("ts").alias("valid_from"), "level", "_day"))
+    starts = reliable_checkpoint(
+        p.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
+        .select("user_id", F.col("ts").alias("valid_from"), "level", "_day"))
     nxt = with_previous(starts, ["user_id"], ["valid_from", "level"], "_day", ["valid_from"],
                         prefix="next_", ascending=False)
     return nxt.select("user_id", "level", "valid_from",

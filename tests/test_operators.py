@@ -78,7 +78,7 @@ def test_top_k_with_ties_matches_rank(spark):
     rnd = random.Random(3)
     rows = [(d, f"song{i}", rnd.randint(1, 8)) for d in range(5) for i in range(60)]
     df = spark.createDataFrame(rows, "day int, song string, plays int")
-    got = top_k_with_ties(df, ["day"], ["song"], "plays", 10, salts=7)
+    got = top_k_with_ties(df, ["day"], ["song"], "plays", 10)
     w = Window.partitionBy("day").orderBy(F.col("plays").desc())
     exp = df.withColumn("rank", F.rank().over(w)).where("rank <= 10")
     assert sorted(got.collect()) == sorted(exp.select(*got.columns).collect())
