@@ -47,7 +47,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
 def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
                      value: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the running sum of ``value`` per key in ``order``, the
-    current row included.  Same bucket contract as :func:`with_previous`."""
+    current row included.  Same bucket rule as :func:`with_previous`."""
     keys = list(keys)
     w = (Window.partitionBy(*keys, bucket).orderBy(*_ordered(order, True))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from riverbed import schemas
 from riverbed.plans import lake
-from riverbed.plans.reports import USER_STATE_COLUMNS, merge_user_state, users_latest_view
-from riverbed.streaming.ingest import filter_stream, ingest_files
-from riverbed.streaming.merge import latest_version, merge_stream
+from riverbed.operators.filters import known_user
+from riverbed.plans.reports import USER_ORDER, USER_STATE_COLUMNS, users_latest_view
+from riverbed.streaming.ingest import file_stream, filter_stream, ingest_files
+from riverbed.streaming.upsert import current_table, keyed_state, run_keyed_state
 from riverbed.streaming.windows import hourly_plays, run_windowed, user_sessions
 
 LOG_PATTERN = "log_data/*/*/*.json"
@@ -68,16 +69,15 @@ def trusted_device_stream(spark: SparkSession, landing: str, pattern: str, custo
     return spark.read.schema(out_schema).json(out_path)
 
 
-USER_STATE_SCHEMA = StructType(
-    [StructField(c, schemas.STAGING_EVENTS[c].dataType if c != "src_file" else
-                 schemas.STAGING_EVENTS["userId"].dataType, True) for c in USER_STATE_COLUMNS]
-    + [StructField("events", LongType(), True)])
-
-
 def users_latest_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each batch of log rows into the keyed current-user table; a row
-    replaces the stored one only when it wins by the user ordering."""
-    merge_stream(spark, landing, LOG_PATTERN, schemas.STAGING_EVENTS, table_root, USER_STATE_SCHEMA,
-                 merge_user_state, checkpoint, max_files_per_trigger)
-    return users_latest_view(latest_version(spark, table_root, USER_STATE_SCHEMA))
+    """Keep the current-user table from the log stream: Spark's state store
+    holds each user's winning row (greatest by the user ordering, so late rows
+    never replace newer ones) and event count; each batch emits the users it
+    changed."""
+    stream = file_stream(spark, landing, LOG_PATTERN, schemas.STAGING_EVENTS,
+                         max_files_per_trigger=max_files_per_trigger, file_column="src_file")
+    state = keyed_state(known_user(stream).select(*USER_STATE_COLUMNS), ["userId"], USER_ORDER,
+                        "events")
+    run_keyed_state(state, table_root, checkpoint)
+    return users_latest_view(current_table(spark, table_root, ["userId"]))

@@ -1,0 +1,44 @@
+"""Keyed current-state table maintained by a stateful streaming aggregation.
+
+Spark keeps one aggregate per key in its state store: the winning row by an
+explicit ordering (``max_by`` over a struct) and a running row count.  In
+update mode each micro-batch emits only the keys it changed, with their full
+current state, and the batch is written to its own ``batch=<id>`` folder
+(overwritten on replay, so the sink is idempotent and the state store makes
+the aggregate exactly-once).  The current table is the newest emitted row per
+key; a periodic compaction can fold old batches into one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riverbed.operators.latest import latest_per_key
+from riverbed.streaming.ingest import run_available
+
+
+def keyed_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
+                count_col: str) -> DataFrame:
+    keys = list(keys)
+    values = [c for c in stream.columns if c not in keys]
+    tie = [c for c in values if c not in order]
+    winner = F.max_by(F.struct(*[F.col(c) for c in values]),
+                      F.struct(*[F.col(c) for c in list(order) + tie]))
+    return (stream.groupBy(*keys).agg(winner.alias("_v"), F.count(F.lit(1)).alias(count_col))
+            .select(*keys, "_v.*", count_col))
+
+
+def run_keyed_state(state: DataFrame, table_root: str, checkpoint: str) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
+
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+
+
+def current_table(spark: SparkSession, table_root: str, keys: Sequence[str]) -> DataFrame:
+    """Newest emitted row per key across all batches."""
+    changes = spark.read.parquet(table_root)
+    return latest_per_key(changes, keys, ["batch"]).drop("batch")

@@ -22,6 +22,7 @@ def _log_file(landing, day, rows, mtime):
     os.utime(path, (mtime, mtime))
 
 
+# Made-up play-log rows for the stream tests.
 def _row(user, ts, page="NextSong", level="free", item=0):
     return {"userId": user, "ts": ts, "page": page, "level": level, "itemInSession": item,
             "sessionId": 1, "auth": "Logged In", "firstName": "F" + user, "status": 200}
