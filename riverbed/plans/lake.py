@@ -352,6 +352,38 @@ def lakehouse_promotion_job(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+LANDING_ENTITIES = [("customer", "customer_landing", schemas.CUSTOMER),
+                    ("accelerometer", "accelerometer_landing", schemas.ACCELEROMETER),
+                    ("step_trainer", "step_trainer_landing", schemas.STEP_TRAINER)]
+ZONE_TABLES = ["customer_landing", "accelerometer_landing", "step_trainer_landing",
+               "customer_trusted", "accelerometer_trusted", "customer_curated",
+               "step_trainer_trusted", "machine_learning_curated"]
+
+
+def promote_json_landing(spark: SparkSession, landing_root: str, zone_root: str) -> DataFrame:
+    """The lakehouse run from raw JSON landing folders
+    (``<landing_root>/<entity>/landing/``, any depth).  Landing keys may be
+    spelled in any case (``shareWithResearchAsOfDate`` fills the declared
+    ``sharewithresearchasofdate``); each landing table is declared as a typed
+    view over the files in place, then the five zone jobs run."""
+    from riverbed.sources.files import json_load_declared
+    zw = ZoneWriter(spark, zone_root)
+    landing = {}
+    for entity, table, schema in LANDING_ENTITIES:
+        df = json_load_declared(spark, f"{landing_root.rstrip('/')}/{entity}/landing", schema)
+        df.createOrReplaceTempView(f"{zw.database}_{table}")
+        landing[table] = spark.table(f"{zw.database}_{table}")
+    promote_zones(spark, landing["customer_landing"], landing["accelerometer_landing"],
+                  landing["step_trainer_landing"], zw.root, zw.database)
+    out = None
+    for t in ZONE_TABLES:
+        src = landing[t] if t in landing else spark.table(zw.table_name(t))
+        part = src.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("zone_table"),
+                                                                    "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def dq_column_count_rule_job(spark: SparkSession, root: str) -> DataFrame:
     c, a, s = _landing(spark, root)
     zw = promote_zones(spark, c, a, s, work_dir(spark, "lake_rules"))
