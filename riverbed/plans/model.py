@@ -55,6 +55,10 @@ def train_distance_model(examples: DataFrame, model_path: str) -> tuple[Pipeline
     errs = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
                       F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("baseline")).first()
     metrics = {"test_mae": errs.mae, "baseline_mae": errs.baseline, "train_mean": mean}
+    spark = examples.sparkSession
+    spark.createDataFrame([(errs.mae, errs.baseline, mean)],
+                          "test_mae double, baseline_mae double, train_mean double") \
+        .coalesce(1).write.mode("overwrite").json(f"{model_path}_metrics")
     log.info("distance model: test MAE %.3f, baseline MAE %.3f", errs.mae or 0.0, errs.baseline or 0.0)
     out = scored.select("serialnumber", "sensorreadingtime",
                         F.col("distancefromobject").alias("label"),

@@ -4,6 +4,7 @@ scheduled hourly refresh, and the load-mode building blocks they use."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ REPORT_ORDER = ["staging_events", "staging_songs", "songplays", "users", "songs"
 GATED_TABLES = ["songplays", "users", "songs", "artists", "time"]
 
 
+def run_parallel(steps) -> None:
+    """Run independent table loads as concurrent Spark jobs from driver
+    threads (the scheduler shares the executors between them); the first
+    failure is raised after all steps end."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def sql_transform(spark: SparkSession, query: str, frames: dict[str, DataFrame]) -> DataFrame:
     """Run user SQL over named input frames: each frame becomes a temporary
     view under its alias and the statement is planned by Catalyst as a whole."""
@@ -42,12 +53,14 @@ def warehouse_run(wh: Warehouse, log_events: DataFrame, song_files: DataFrame) -
     wh.append_by_name("staging_events", log_events)
     wh.append_by_name("staging_songs", song_files)
     ev, so = wh.table("staging_events"), wh.table("staging_songs")
-    wh.insert_with_ids("songplays", star.songplays_matched_rows(ev, so), "songplay_id",
-                       star.FACT_ORDER)
-    wh.append_by_position("users", star.users_active(ev))
-    wh.append_by_position("songs", star.songs_dim(so))
-    wh.append_by_position("artists", star.artists_dim(so))
-    wh.append_by_position("time", star.time_from_events(ev))
+    run_parallel([
+        lambda: wh.insert_with_ids("songplays", star.songplays_matched_rows(ev, so), "songplay_id",
+                                   star.FACT_ORDER),
+        lambda: wh.append_by_position("users", star.users_active(ev)),
+        lambda: wh.append_by_position("songs", star.songs_dim(so)),
+        lambda: wh.append_by_position("artists", star.artists_dim(so)),
+        lambda: wh.append_by_position("time", star.time_from_events(ev)),
+    ])
     return wh.counts(REPORT_ORDER)
 
 
@@ -56,14 +69,20 @@ def refresh_run(spark: SparkSession, wh: Warehouse, log_events: DataFrame,
     """One scheduled refresh over existing tables: restage both inputs (empty
     then reload), append every play to the fact, rebuild the four dimensions
     (time from the fact) and gate on the star tables being non-empty."""
-    wh.replace("staging_events", star.staged_events(log_events))
-    wh.replace("staging_songs", star.staged_songs(song_files))
+    run_parallel([lambda: wh.replace("staging_events", star.staged_events(log_events)),
+                  lambda: wh.replace("staging_songs", star.staged_songs(song_files))])
     ev, so = wh.table("staging_events"), wh.table("staging_songs")
-    wh.append_by_position("songplays", star.songplays_all(ev, so))
-    wh.load_dimension("users", star.users_listeners(ev), "truncate-insert")
-    wh.load_dimension("songs", star.songs_dim(so), "truncate-insert")
-    wh.load_dimension("artists", star.artists_dim(so), "truncate-insert")
-    wh.load_dimension("time", star.time_from_fact(wh.table("songplays")), "truncate-insert")
+
+    def fact_then_time():
+        wh.append_by_position("songplays", star.songplays_all(ev, so))
+        wh.load_dimension("time", star.time_from_fact(wh.table("songplays")), "truncate-insert")
+
+    run_parallel([
+        fact_then_time,
+        lambda: wh.load_dimension("users", star.users_listeners(ev), "truncate-insert"),
+        lambda: wh.load_dimension("songs", star.songs_dim(so), "truncate-insert"),
+        lambda: wh.load_dimension("artists", star.artists_dim(so), "truncate-insert"),
+    ])
     quality.non_empty_gate(spark, [(t, wh.table(t)) for t in gate_tables])
     report = wh.counts(REPORT_ORDER)
     for r in report.collect():
