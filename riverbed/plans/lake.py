@@ -52,8 +52,9 @@ def accelerometer_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def customer_curated(trusted: DataFrame, readings: DataFrame) -> DataFrame:
     """Distinct consenting records with at least one reading (a semi-join, so
-    readings never multiply customers)."""
-    users = readings.select(F.col("user").alias("email"))
+    readings never multiply customers).  The readings are reduced to their
+    distinct users first, which the map side does before any shuffle."""
+    users = readings.select(F.col("user").alias("email")).distinct()
     return trusted.join(users, "email", "left_semi").select(*CUSTOMER_COLUMNS).distinct()
 
 
