@@ -8,7 +8,7 @@ rows in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions import (epoch_ms_to_date, epoch_ms_to_hour_start, epoch_ms_to_second,
@@ -190,6 +190,50 @@ def user_level_history(events: DataFrame) -> DataFrame:
                       F.col("next_valid_from").isNull().alias("is_current"))
 
 
+def listening_streaks(events: DataFrame) -> DataFrame:
+    """Per user: days with plays, the longest run of consecutive such days
+    (earliest on ties) and the last such day.  Runs are found by the
+    gaps-and-islands rule (day minus its rank is constant within a run) over
+    one row per user and day, so a user's window holds at most one row per
+    calendar day."""
+    days = (known_user(song_plays(events)).select(F.col("userId").alias("user_id"),
+                                                  epoch_ms_to_date("ts").alias("day")).distinct())
+    w = Window.partitionBy("user_id").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("user_id", "_island").agg(F.count(F.lit(1)).alias("_len"),
+                                                     F.min("day").alias("_start"))
+    best = runs.groupBy("user_id").agg(
+        F.sum("_len").alias("active_days"),
+        F.max_by(F.struct(F.col("_len").cast("int").alias("len"), F.col("_start").alias("start")),
+                 F.struct(F.col("_len"), F.datediff(F.lit("9999-12-31").cast("date"), F.col("_start"))))
+        .alias("_best"))
+    last = days.groupBy("user_id").agg(F.max("day").alias("last_day"))
+    return best.join(last, "user_id").select(
+        "user_id", F.col("active_days").cast("long").alias("active_days"),
+        F.col("_best.len").alias("longest_streak"), F.col("_best.start").alias("longest_streak_start"),
+        "last_day")
+
+
+# A catalogue duration within this distance of a play's length, but not equal
+# to it, is a near miss (durations carry five decimals; the last one differs).
+NEAR_MISS_TOLERANCE = 0.0001
+
+
+def catalogue_near_misses(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays without an exact catalogue match whose length differs from a
+    catalogue song of the same title and artist by less than the tolerance,
+    with that song's id and duration and the number of such plays."""
+    plays = song_plays(events).select(*SONG_KEY)
+    exact = catalogue_keyed(songs).distinct()
+    unmatched = plays.join(exact, list(SONG_KEY), "left_anti")
+    per_key = unmatched.groupBy(*SONG_KEY).agg(F.count(F.lit(1)).alias("plays"))
+    cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
+                       "song_id", F.col("duration").alias("catalogue_duration")).distinct()
+    near = per_key.join(cat, ["song", "artist"]).where(
+        (F.abs(F.col("length") - F.col("catalogue_duration")) < NEAR_MISS_TOLERANCE))
+    return near.select("song", "artist", "length", "song_id", "catalogue_duration", "plays")
+
+
 USER_ORDER = ["ts", "src_file", "itemInSession", "level", "location", "firstName", "lastName",
               "gender"]
 USER_STATE_COLUMNS = ["userId", "ts", "src_file", "itemInSession", "level", "location",
@@ -295,3 +339,11 @@ def users_latest_job(spark: SparkSession, root: str) -> DataFrame:
     merged = merge_user_state(spark.read.parquet(f"{path}/v0"), events.where(half == 1))
     merged.write.mode("overwrite").parquet(f"{path}/v1")
     return users_latest_view(spark.read.parquet(f"{path}/v1"))
+
+
+def listening_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return listening_streaks(_log(spark, root))
+
+
+def catalogue_near_misses_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue_near_misses(*_log_songs(spark, root))

@@ -156,4 +156,32 @@ SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender
 FROM r WHERE rn = 1
 """
 
+LISTENING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT userId AS user_id, {DAY} AS day FROM log_events
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''),
+i AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS island FROM d),
+r AS (SELECT user_id, island, count(*) AS len, min(day) AS start FROM i GROUP BY 1, 2),
+b AS (SELECT user_id, sum(len) AS active_days,
+        (array_agg(len ORDER BY len DESC, start ASC))[1] AS longest_streak,
+        (array_agg(start ORDER BY len DESC, start ASC))[1] AS longest_streak_start
+      FROM r GROUP BY user_id),
+l AS (SELECT user_id, max(day) AS last_day FROM d GROUP BY user_id)
+SELECT b.user_id, CAST(b.active_days AS BIGINT) AS active_days, CAST(b.longest_streak AS INTEGER) AS longest_streak,
+  b.longest_streak_start, l.last_day
+FROM b JOIN l USING (user_id)
+"""
+
+CATALOGUE_NEAR_MISSES_SQL = """
+WITH k AS (SELECT DISTINCT title, artist_name, duration FROM song_files),
+u AS (
+  SELECT l.song, l.artist, l.length, count(*) AS plays FROM log_events l
+  WHERE l.page = 'NextSong' AND NOT EXISTS (
+    SELECT 1 FROM k WHERE k.title = l.song AND k.artist_name = l.artist AND k.duration = l.length)
+  GROUP BY 1, 2, 3),
+c AS (SELECT DISTINCT title, artist_name, song_id, duration FROM song_files)
+SELECT u.song, u.artist, u.length, c.song_id, c.duration AS catalogue_duration, u.plays
+FROM u JOIN c ON c.title = u.song AND c.artist_name = u.artist
+WHERE abs(u.length - c.duration) < 0.0001
+"""
+
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["CALENDAR"]

@@ -30,6 +30,8 @@ CASES = [
     (reports.sessionize_by_gap_job, reports_sql.SESSIONIZE_BY_GAP_SQL),
     (reports.user_level_history_job, reports_sql.USER_LEVEL_HISTORY_SQL),
     (reports.users_latest_job, reports_sql.USERS_LATEST_SQL),
+    (reports.listening_streaks_job, reports_sql.LISTENING_STREAKS_SQL),
+    (reports.catalogue_near_misses_job, reports_sql.CATALOGUE_NEAR_MISSES_SQL),
 ]
 
 
