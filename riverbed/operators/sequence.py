@@ -3,7 +3,7 @@ key's whole history in a single task.
 
 A plain ``Window.partitionBy(user).orderBy(ts)`` sends every row of a user to
 one task, and one user can hold a large share of a log.  Here each key is
-split into buckets (for example days of its timestamp): the per-row work runs
+split into buckets (for example hours of its timestamp): the per-row work runs
 in windows over ``(key, bucket)``, and only one summary row per bucket crosses
 bucket borders, in a window over the small per-bucket frame.
 """

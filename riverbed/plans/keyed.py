@@ -76,7 +76,7 @@ def type_rows(lines: DataFrame, quarantine_path: str) -> DataFrame:
     ``status=ok`` or ``status=quarantine``; the typed rows are read back."""
     typed = typed_with_reason(lines).withColumn(
         "status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine"))
-    typed.write.mode("overwrite").partitionBy("status").parquet(quarantine_path)
+    typed.write.partitionBy("status").parquet(quarantine_path)
     spark = lines.sparkSession
     stored = spark.read.parquet(quarantine_path)
     return stored.where(F.col("status") == "ok").select(*TYPED_COLUMNS)

@@ -318,9 +318,9 @@ def customer_latest_record_job(spark: SparkSession, root: str) -> DataFrame:
     c = read_table(spark, root, "customer_landing")
     half = F.pmod(F.xxhash64(*CUSTOMER_COLUMNS), F.lit(2))
     path = work_dir(spark, "customer_latest")
-    customer_latest_record(c.where(half == 0)).write.mode("overwrite").parquet(f"{path}/v0")
+    customer_latest_record(c.where(half == 0)).write.parquet(f"{path}/v0")
     merged = merge_customer_records(spark.read.parquet(f"{path}/v0"), c.where(half == 1))
-    merged.write.mode("overwrite").parquet(f"{path}/v1")
+    merged.write.parquet(f"{path}/v1")
     return spark.read.parquet(f"{path}/v1")
 
 

@@ -49,7 +49,7 @@ def train_distance_model(examples: DataFrame, model_path: str) -> tuple[Pipeline
     train = examples.where(~is_test_row())
     test = examples.where(is_test_row())
     model = distance_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     mean = train.agg(F.avg("label")).first()[0]
     scored = model.transform(test)
     errs = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
@@ -58,7 +58,7 @@ def train_distance_model(examples: DataFrame, model_path: str) -> tuple[Pipeline
     spark = examples.sparkSession
     spark.createDataFrame([(errs.mae, errs.baseline, mean)],
                           "test_mae double, baseline_mae double, train_mean double") \
-        .coalesce(1).write.mode("overwrite").json(f"{model_path}_metrics")
+        .coalesce(1).write.json(f"{model_path}_metrics")
     log.info("distance model: test MAE %.3f, baseline MAE %.3f", errs.mae or 0.0, errs.baseline or 0.0)
     out = scored.select("serialnumber", "sensorreadingtime",
                         F.col("distancefromobject").alias("label"),

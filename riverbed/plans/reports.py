@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import (epoch_ms_to_date, epoch_ms_to_hour_start, epoch_ms_to_second,
                                 int_div, state_codes)
-from riverbed.functions.timefns import MS_PER_DAY
+from riverbed.functions.timefns import MS_PER_HOUR
 from riverbed.operators.filters import known_user, song_plays
 from riverbed.operators.joins import SONG_KEY, catalogue_keyed, song_is_known
 from riverbed.operators.latest import latest_per_key, merge_latest
@@ -155,18 +155,18 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions rebuilt from event times: a new one starts after a gap longer
     than ``gap_ms``.  Per-user order is handled in day buckets, see
-    :mod:`riverbed.operators.sequence`.  The distinct (user, time) pairs and
+    :mod:`riverbed.operators.sequence` (hour buckets here).  The distinct (user, time) pairs and
     the session-start flags are checkpointed, so the log is scanned once and
     each step reads a compact table."""
     pairs = reliable_checkpoint(
         known_user(events).where(F.col("ts").isNotNull())
         .select(F.col("userId").alias("user_id"), "ts").distinct()
-        .withColumn("_day", int_div("ts", MS_PER_DAY)))
-    p = with_previous(pairs, ["user_id"], ["ts"], "_day", ["ts"])
+        .withColumn("_hour", int_div("ts", MS_PER_HOUR)))
+    p = with_previous(pairs, ["user_id"], ["ts"], "_hour", ["ts"])
     p = reliable_checkpoint(p.withColumn(
         "_new", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), 1)
         .otherwise(0)))
-    s = with_running_sum(p, ["user_id"], ["ts"], "_day", "_new", "session_no")
+    s = with_running_sum(p, ["user_id"], ["ts"], "_hour", "_new", "session_no")
     return (s.groupBy("user_id", F.col("session_no").cast("int").alias("session_no"))
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("events")))
@@ -178,12 +178,12 @@ def user_level_history(events: DataFrame) -> DataFrame:
     rows = reliable_checkpoint(
         known_user(events).where(F.col("level").isNotNull() & F.col("ts").isNotNull())
         .select(F.col("userId").alias("user_id"), "ts", "level").distinct()
-        .withColumn("_day", int_div("ts", MS_PER_DAY)))
-    p = with_previous(rows, ["user_id"], ["ts", "level"], "_day", ["level"])
+        .withColumn("_hour", int_div("ts", MS_PER_HOUR)))
+    p = with_previous(rows, ["user_id"], ["ts", "level"], "_hour", ["level"])
     starts = reliable_checkpoint(
         p.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
-        .select("user_id", F.col("ts").alias("valid_from"), "level", "_day"))
-    nxt = with_previous(starts, ["user_id"], ["valid_from", "level"], "_day", ["valid_from"],
+        .select("user_id", F.col("ts").alias("valid_from"), "level", "_hour"))
+    nxt = with_previous(starts, ["user_id"], ["valid_from", "level"], "_hour", ["valid_from"],
                         prefix="next_", ascending=False)
     return nxt.select("user_id", "level", "valid_from",
                       F.col("next_valid_from").alias("valid_to"),
@@ -335,9 +335,9 @@ def users_latest_job(spark: SparkSession, root: str) -> DataFrame:
     events = _log(spark, root)
     half = F.pmod(F.xxhash64("src_file"), F.lit(2))
     path = work_dir(spark, "users_latest")
-    user_state(events.where(half == 0)).write.mode("overwrite").parquet(f"{path}/v0")
+    user_state(events.where(half == 0)).write.parquet(f"{path}/v0")
     merged = merge_user_state(spark.read.parquet(f"{path}/v0"), events.where(half == 1))
-    merged.write.mode("overwrite").parquet(f"{path}/v1")
+    merged.write.parquet(f"{path}/v1")
     return users_latest_view(spark.read.parquet(f"{path}/v1"))
 
 

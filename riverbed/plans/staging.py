@@ -59,7 +59,8 @@ def read_log_days_all(spark: SparkSession, log_root: str) -> DataFrame:
 
 def load_partitioned(df: DataFrame, table_path: str) -> None:
     """Write rows into the day-partitioned table, replacing only the days
-    present in ``df``."""
+    present in ``df`` (dynamic partition overwrite); every other day's files
+    are left as they are."""
     (df.withColumn("file_date", file_date()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(table_path))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv_quote_all(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_quote_all(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header and every field quoted, inner quotes doubled, text kept
     byte for byte (no blank trimming).  Written in parallel as part files."""
     (df.write.mode(mode)

@@ -33,6 +33,7 @@ def keyed_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def run_keyed_state(state: DataFrame, table_root: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a failure rewrites only its own folder.
         batch.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     run_available(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
