@@ -341,16 +341,19 @@ def lakehouse_promotion_job(spark: SparkSession, root: str) -> DataFrame:
                          ("step_trainer_landing", schemas.STEP_TRAINER)]:
         landing[name] = declare_table(spark, zw.table_name(name), f"{root.rstrip('/')}/{name}.parquet",
                                       schema, "parquet")
-    promote_zones(spark, landing["customer_landing"], landing["accelerometer_landing"],
-                  landing["step_trainer_landing"], zw.root, zw.database)
-    counts = None
-    for t in ["customer_landing", "accelerometer_landing", "step_trainer_landing",
-              "customer_trusted", "accelerometer_trusted", "customer_curated",
-              "step_trainer_trusted", "machine_learning_curated"]:
-        part = spark.table(zw.table_name(t)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("zone_table"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    written = promote_zones(spark, landing["customer_landing"], landing["accelerometer_landing"],
+                            landing["step_trainer_landing"], zw.root, zw.database)
+    return zone_report(spark, written, landing)
+
+
+def zone_report(spark: SparkSession, zw: "ZoneWriter", landing: dict[str, DataFrame]) -> DataFrame:
+    """Row counts of the landing tables (one job over the three) and of the
+    zone tables (observed while they were written, so not read again)."""
+    from riverbed.plans.quality import row_counts
+    counts = dict(row_counts(list(landing.items())))
+    counts.update({r[0]: r[5] for r in zw.report})
+    return spark.createDataFrame([(t, counts[t]) for t in ZONE_TABLES],
+                                 "zone_table string, row_count bigint")
 
 
 LANDING_ENTITIES = [("customer", "customer_landing", schemas.CUSTOMER),
@@ -374,15 +377,9 @@ def promote_json_landing(spark: SparkSession, landing_root: str, zone_root: str)
         df = json_load_declared(spark, f"{landing_root.rstrip('/')}/{entity}/landing", schema)
         df.createOrReplaceTempView(f"{zw.database}_{table}")
         landing[table] = spark.table(f"{zw.database}_{table}")
-    promote_zones(spark, landing["customer_landing"], landing["accelerometer_landing"],
-                  landing["step_trainer_landing"], zw.root, zw.database)
-    out = None
-    for t in ZONE_TABLES:
-        src = landing[t] if t in landing else spark.table(zw.table_name(t))
-        part = src.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("zone_table"),
-                                                                    "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+    written = promote_zones(spark, landing["customer_landing"], landing["accelerometer_landing"],
+                            landing["step_trainer_landing"], zw.root, zw.database)
+    return zone_report(spark, written, landing)
 
 
 def dq_column_count_rule_job(spark: SparkSession, root: str) -> DataFrame:
