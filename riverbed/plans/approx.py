@@ -13,8 +13,11 @@ from riverbed.operators.sketches import approx_distinct, heavy_hitters
 from riverbed.plans.reports import session_summary
 from riverbed.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches: finer for the
+# few daily groups, coarser (4096 registers, about 3 KB) for per-song groups,
+# whose count grows with the catalogue.
 DISTINCT_RSD = 0.01
+PER_SONG_RSD = 0.02
 QUANTILE_ACCURACY = 10000
 SESSION_QUANTILES = [0.5, 0.9, 0.99]
 
@@ -23,7 +26,7 @@ def song_listeners_approx(events: DataFrame) -> DataFrame:
     plays = song_plays(events).where(F.col("song").isNotNull() & F.col("artist").isNotNull()
                                      & F.col("userId").isNotNull() & (F.col("userId") != ""))
     return plays.groupBy("song", "artist").agg(
-        approx_distinct("userId", DISTINCT_RSD).alias("listeners"),
+        approx_distinct("userId", PER_SONG_RSD).alias("listeners"),
         F.count(F.lit(1)).alias("plays"))
 
 
