@@ -5,7 +5,6 @@ progress in ``checkpoint``, so jobs can be stopped and restarted at will."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riverbed import schemas

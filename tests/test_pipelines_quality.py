@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riverbed import schemas
 from riverbed.operators.load import Warehouse
-from riverbed.plans import keyed, keyed_sql, lake, pipelines, pipelines_sql, quality, quality_sql
+from riverbed.plans import lake, pipelines, pipelines_sql, quality, quality_sql
 from riverbed.plans import star
 from riverbed.session import work_dir
 from conftest import assert_same_rows, duck
