@@ -2,9 +2,9 @@
 
 Tables are Parquet tables in a namespace whose files live under a given root.
 Loads are bulk writes: appends by field name (staging), appends by position
-(fact), replace (materialize the new rows first, then overwrite, so a failed
-load never leaves the table empty), and inserts into a named column list with
-generated dense ids.  One writer per table is assumed.
+(fact), replace (write the new rows to a new folder, then repoint the table,
+so a failed load never leaves it empty), and inserts into a named column list
+with generated dense ids.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -75,13 +75,16 @@ class Warehouse:
                     for c, f in zip(df.columns, target.fields)]).write.insertInto(self.name(t))
 
     def replace(self, t: str, df: DataFrame) -> None:
-        """Replace a table's rows: the new rows are written out in full first,
-        then swapped in by an overwrite that reads only the finished copy."""
+        """Replace a table's rows: the new rows are written in full to a new
+        folder, then the table is repointed to it in one catalog change.  A
+        failure at any point before leaves the old rows in place, and readers
+        never see a half-written table.  The old files are kept."""
         target = self.table(t).schema
-        staged = f"{self.root}/_replace/{t}-{uuid.uuid4().hex[:8]}"
+        staged = f"{self.root}/{t}-{uuid.uuid4().hex[:8]}"
         df.select(*[F.col(c).cast(f.dataType).alias(f.name)
                     for c, f in zip(df.columns, target.fields)]).write.parquet(staged)
-        self.spark.read.parquet(staged).write.insertInto(self.name(t), overwrite=True)
+        self.spark.sql(f"ALTER TABLE {self.name(t)} SET LOCATION '{staged}'")
+        self.spark.catalog.refreshTable(self.name(t))
 
     def load_dimension(self, t: str, df: DataFrame, mode: str = "append") -> None:
         """``truncate-insert`` replaces the rows, ``append`` adds to them; any
