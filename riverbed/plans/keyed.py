@@ -136,16 +136,20 @@ class KeyedTable:
         return self.partition_key + self.clustering
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        if self.spark.catalog.tableExists(self.name):
+        exists = self.spark.catalog.tableExists(self.name)
+        if exists:
             rows = self.spark.table(self.name).select(*rows.columns).unionByName(rows)
         merged = latest_per_key(rows, self.key, self.order)
         path = f"{self.root}/{self.name.replace('`', '').replace('.', '_')}-{uuid.uuid4().hex[:8]}"
-        tmp = f"{self.name}_load_{uuid.uuid4().hex[:6]}"
+        target = f"{self.name}_load_{uuid.uuid4().hex[:6]}" if exists else self.name
         (merged.repartition(self.buckets, *self.partition_key).write.format("parquet")
          .bucketBy(self.buckets, *self.partition_key).sortBy(*self.key)
-         .option("path", path).saveAsTable(tmp))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {tmp} RENAME TO {self.name}")
+         .option("path", path).saveAsTable(target))
+        if exists:
+            # One catalog change repoints the table to the finished files.
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+            self.spark.sql(f"DROP TABLE {target}")
+            self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def drop(self) -> None:
