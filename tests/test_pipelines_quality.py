@@ -121,3 +121,15 @@ def test_long_names_break_max_256(spark):
 
 def test_sql_expectations_pass(spark, sf001):
     assert all(r.passed for r in quality.dq_sql_expectations_job(spark, sf001).collect())
+
+
+def test_second_warehouse_run_gives_same_report(spark, odd):
+    ev = spark.read.parquet(f"{odd}/log_events.parquet")
+    so = spark.read.parquet(f"{odd}/song_files.parquet")
+    wh = Warehouse(spark, work_dir(spark, "warehouse_twice"))
+    first = sorted(pipelines.warehouse_run(wh, ev, so).collect())
+    second = sorted(pipelines.warehouse_run(wh, ev, so).collect())
+    assert first == second
+    ids = [r.songplay_id for r in wh.table("songplays").collect()]
+    assert sorted(ids) == list(range(len(ids)))
+    spark.sql("USE default")
