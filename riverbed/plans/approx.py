@@ -64,16 +64,20 @@ def top_songs_approx(events: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def song_listeners_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners and exact plays per song."""
     return song_listeners_approx(read_table(spark, root, "log_events"))
 
 
 def daily_active_users_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active users per day."""
     return daily_active_users_approx(read_table(spark, root, "log_events"))
 
 
 def session_length_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of session plays and minutes per level."""
     return session_length_quantiles(read_table(spark, root, "log_events"))
 
 
 def top_songs_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter songs above 0.1% of plays with upper-bound counts."""
     return top_songs_approx(read_table(spark, root, "log_events"))

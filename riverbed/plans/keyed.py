@@ -244,6 +244,7 @@ def event_csv_consolidation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_rows_typed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed play rows of the daily CSVs; unparseable rows are quarantined."""
     return _typed(spark, root)
 
 
@@ -256,14 +257,17 @@ def _keyed(spark, root, name):
 
 
 def songs_by_session_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed table of songs by session and item."""
     return _keyed(spark, root, "songs_by_session_id")
 
 
 def songs_by_user_session_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed table of songs and user names by user, session and item."""
     return _keyed(spark, root, "songs_by_user_id")
 
 
 def listeners_by_song_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed table of each user who played a title."""
     return _keyed(spark, root, "songs_by_song_title")
 
 
@@ -274,19 +278,23 @@ LOOKUP_TITLE = "Zeshiqui Xoto Ba Bel"
 
 
 def lookup_session_item_job(spark: SparkSession, root: str) -> DataFrame:
+    """Point lookup of one session item."""
     return lookup_session_item(songs_by_session_job(spark, root), LOOKUP_SESSION, LOOKUP_ITEM)
 
 
 def lookup_user_session_job(spark: SparkSession, root: str) -> DataFrame:
+    """One user's session in play order."""
     return lookup_user_session(songs_by_user_session_job(spark, root), LOOKUP_USER,
                                LOOKUP_USER_SESSION)
 
 
 def lookup_song_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every user who played one title."""
     return lookup_song_listeners(listeners_by_song_job(spark, root), LOOKUP_TITLE)
 
 
 def keyed_tables_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole keyed pipeline; row counts of its four outputs."""
     db = f"keyed_{uuid.uuid4().hex[:10]}"
     return build_keyed_tables(spark, read_table(spark, root, "event_csv_lines"),
                               work_dir(spark, "keyed_build"), db, drop_at_end=True)

@@ -241,12 +241,14 @@ def _zone_writer(spark, name):
 
 
 def customer_landing_to_trusted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted customer zone: records with research consent (gzip JSON)."""
     c, _, _ = _landing(spark, root)
     return _zone_writer(spark, "customer_trusted").write(
         customer_trusted(c), "customer", "trusted", "customer_trusted", compression="gzip")
 
 
 def accelerometer_landing_to_trusted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted phone-reading zone: readings of consenting customers."""
     c, a, _ = _landing(spark, root)
     return _zone_writer(spark, "accelerometer_trusted").write(
         accelerometer_trusted(a, customer_trusted(c)), "accelerometer", "trusted",
@@ -254,12 +256,14 @@ def accelerometer_landing_to_trusted_job(spark: SparkSession, root: str) -> Data
 
 
 def customer_trusted_to_curated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Curated customer zone: consenting records with phone readings."""
     c, a, _ = _landing(spark, root)
     return _zone_writer(spark, "customer_curated").write(
         customer_curated(customer_trusted(c), a), "customer", "curated", "customer_curated")
 
 
 def step_trainer_trusted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted device zone: readings of consenting customers' serials."""
     c, _, s = _landing(spark, root)
     return _zone_writer(spark, "step_trainer_trusted").write(
         step_trainer_trusted(s, customer_trusted(c)), "step_trainer", "trusted",
@@ -267,6 +271,7 @@ def step_trainer_trusted_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_learning_curated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Curated training zone: device and phone readings at the same millisecond."""
     c, a, s = _landing(spark, root)
     ct = customer_trusted(c)
     ml = machine_learning_curated(step_trainer_trusted(s, ct), accelerometer_trusted(a, ct))
@@ -275,16 +280,19 @@ def machine_learning_curated_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_trusted_literal_job(spark: SparkSession, root: str) -> DataFrame:
+    """Consent filter that drops only explicit refusals."""
     c, _, _ = _landing(spark, root)
     return customer_trusted(c, keep_null=True)
 
 
 def step_trainer_trusted_curated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Device readings of curated customers only."""
     c, a, s = _landing(spark, root)
     return step_trainer_trusted(s, customer_curated(customer_trusted(c), a))
 
 
 def machine_learning_curated_same_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows pairing readings of the same person only."""
     c, a, s = _landing(spark, root)
     ct = customer_trusted(c)
     return machine_learning_curated(step_trainer_trusted(s, ct), accelerometer_trusted(a, ct),
@@ -292,24 +300,29 @@ def machine_learning_curated_same_user_job(spark: SparkSession, root: str) -> Da
 
 
 def duplicate_serial_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Device serials carried by several people, with device readings."""
     c, _, s = _landing(spark, root)
     return duplicate_serial_report(c, s)
 
 
 def consent_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records and emails per sharing purpose and consent state."""
     return consent_summary(read_table(spark, root, "customer_landing"))
 
 
 def phone_session_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per consenting customer and day: readings, span and mean magnitude."""
     c, a, _ = _landing(spark, root)
     return phone_session_stats(accelerometer_trusted(a, customer_trusted(c)))
 
 
 def device_daily_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and day: readings and distance statistics."""
     return device_daily_usage(read_table(spark, root, "step_trainer_landing"))
 
 
 def customer_identity_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer emails grouped by shared serial numbers."""
     return customer_identity_groups(read_table(spark, root, "customer_landing"))
 
 
@@ -325,6 +338,7 @@ def customer_latest_record_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_magnitude_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of motion magnitude and device distance."""
     c, a, s = _landing(spark, root)
     ct = customer_trusted(c)
     return sensor_magnitude_quantiles(accelerometer_trusted(a, ct), step_trainer_trusted(s, ct))
@@ -383,6 +397,7 @@ def promote_json_landing(spark: SparkSession, landing_root: str, zone_root: str)
 
 
 def dq_column_count_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    """The advisory column-count rule evaluated on each zone write."""
     c, a, s = _landing(spark, root)
     zw = promote_zones(spark, c, a, s, work_dir(spark, "lake_rules"))
     return zw.report_frame()

@@ -77,6 +77,7 @@ def _same_user_examples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def step_distance_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distance model trained on same-person pairs; hold-out predictions."""
     _, preds, _ = train_distance_model(_same_user_examples(spark, root),
                                        f"{work_dir(spark, 'distance_model')}/model")
     return preds

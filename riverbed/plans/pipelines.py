@@ -95,11 +95,13 @@ def _inputs(spark, root):
 
 
 def warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Script-style warehouse run; row counts of the seven tables."""
     wh = Warehouse(spark, work_dir(spark, "warehouse"))
     return warehouse_run(wh, *_inputs(spark, root))
 
 
 def hourly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled refresh on fresh tables; row counts of the seven tables."""
     wh = Warehouse(spark, work_dir(spark, "refresh"))
     wh.reset(STAR_TABLES_SCHEDULED)
     return refresh_run(spark, wh, *_inputs(spark, root))
@@ -136,6 +138,7 @@ def dimension_load_modes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_append_twice_job(spark: SparkSession, root: str) -> DataFrame:
+    """Songs staged twice without emptying, as a rerun of the script would."""
     wh = Warehouse(spark, work_dir(spark, "stage_twice"))
     wh.reset({"staging_songs": schemas.STAGING_SONGS})
     songs = read_table(spark, root, "song_files")

@@ -165,6 +165,7 @@ PUBLISHED_ZONE_COUNTS = {
 # Jobs over a folder of input tables.
 
 def dq_non_empty_gate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the six inputs; fails at the first empty one."""
     return non_empty_gate(spark, [(t, read_table(spark, root, t)) for t in INPUT_TABLES])
 
 
@@ -176,10 +177,12 @@ def dq_zone_counts_job(spark: SparkSession, root: str,
 
 
 def dq_column_constraints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of NOT NULL, 256-character and one-character constraints."""
     return column_constraints(read_table(spark, root, "log_events"), read_table(spark, root, "song_files"))
 
 
 def dq_key_uniqueness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Declared dimension keys that occur on more than one row."""
     return key_uniqueness(read_table(spark, root, "log_events"), read_table(spark, root, "song_files"))
 
 

@@ -273,58 +273,72 @@ def _log_songs(spark, root):
 
 
 def plays_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners, sessions and paid plays per UTC hour."""
     return plays_per_hour(_log(spark, root))
 
 
 def top_songs_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most played songs of each UTC day, ties included."""
     return top_songs_daily(_log(spark, root))
 
 
 def artist_popularity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners, paid share and first/last play per matched artist."""
     return artist_popularity(*_log_songs(spark, root))
 
 
 def session_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (user, session) with its span, size and songs."""
     return session_summary(_log(spark, root))
 
 
 def daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Active, paid and free users, errors, upgrades and logged-out rows per day."""
     return daily_active_users(_log(spark, root))
 
 
 def plays_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per US state code of the listener's location."""
     return plays_by_state(_log(spark, root))
 
 
 def listening_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: free and paid plays, upgrade views, upgrades, downgrades."""
     return listening_funnel(_log(spark, root))
 
 
 def song_catalogue_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's plays that the catalogue resolves exactly."""
     return song_catalogue_coverage(*_log_songs(spark, root))
 
 
 def star_daily_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and songs by year, week, weekday, hour and level."""
     return star_daily_rollup(*_log_songs(spark, root))
 
 
 def late_rows_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and users per file date and lag behind the event's own day."""
     return late_rows_report(_log(spark, root))
 
 
 def duplicate_log_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events recorded more than once, with copy and file counts."""
     return duplicate_log_rows(_log(spark, root))
 
 
 def unmatched_plays_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays without an exact catalogue match, grouped by song, artist, length."""
     return unmatched_plays(*_log_songs(spark, root))
 
 
 def sessionize_by_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions rebuilt from event times with a 30-minute gap."""
     return sessionize_by_gap(_log(spark, root))
 
 
 def user_level_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of each user's subscription level."""
     return user_level_history(_log(spark, root))
 
 
@@ -342,8 +356,10 @@ def users_latest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listening_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: play days and the longest run of consecutive play days."""
     return listening_streaks(_log(spark, root))
 
 
 def catalogue_near_misses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched plays whose length is a near miss of a catalogue duration."""
     return catalogue_near_misses(*_log_songs(spark, root))

@@ -113,34 +113,42 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def songplays_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled-variant fact: every play, catalogue ids where it matches, MD5 key."""
     ev, so = _inputs(spark, root)
     return songplays_all(ev, so)
 
 
 def songplays_matched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Script-variant fact: distinct matched plays with dense row ids."""
     ev, so = _inputs(spark, root)
     return songplays_matched(ev, so)
 
 
 def users_active_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users seen outside the navigation pages, one row per identity and level."""
     return users_active(read_table(spark, root, "log_events"))
 
 
 def users_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users who played a song, one row per identity and level."""
     return users_listeners(read_table(spark, root, "log_events"))
 
 
 def songs_dim_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct songs of the catalogue."""
     return songs_dim(read_table(spark, root, "song_files"))
 
 
 def artists_dim_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct artist records of the catalogue."""
     return artists_dim(read_table(spark, root, "song_files"))
 
 
 def time_from_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of every distinct second in the log."""
     return time_from_events(read_table(spark, root, "log_events"))
 
 
 def time_from_fact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of every row of the scheduled-variant fact."""
     return time_from_fact(songplays_all_job(spark, root))
