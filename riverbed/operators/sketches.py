@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from riverbed.session import reliable_checkpoint
+
 
 def _summary_schema(df: DataFrame, item: Sequence[str]) -> StructType:
     fields = [StructField(c, df.schema[c].dataType, True) for c in item]
@@ -28,15 +30,17 @@ def _summary_schema(df: DataFrame, item: Sequence[str]) -> StructType:
 
 def misra_gries_summaries(df: DataFrame, item: Sequence[str], k: int) -> DataFrame:
     """Per-partition summaries: up to ``k`` item counters per task plus one
-    meta row carrying the task's total decrement."""
+    meta row carrying the task's row count and total decrement."""
     item = list(item)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         decrement = 0
+        rows = 0
         for b in batches:
             if b.empty:
                 continue
+            rows += len(b)
             add = b.groupby(item, sort=False, dropna=False).size()
             counts = add if counts.empty else counts.add(add, fill_value=0)
             if len(counts) > k:
@@ -48,7 +52,7 @@ def misra_gries_summaries(df: DataFrame, item: Sequence[str], k: int) -> DataFra
             pd.DataFrame({c: pd.Series(dtype="object") for c in item} | {"_cnt": pd.Series(dtype="int64")})
         out["_dec"] = 0
         out["_meta"] = False
-        meta = pd.DataFrame({**{c: [None] for c in item}, "_cnt": [0], "_dec": [decrement],
+        meta = pd.DataFrame({**{c: [None] for c in item}, "_cnt": [rows], "_dec": [decrement],
                              "_meta": [True]})
         yield pd.concat([out, meta], ignore_index=True)
 
@@ -61,13 +65,14 @@ def heavy_hitters(df: DataFrame, item: Sequence[str], share: float, k: int = 200
     upper bound.  Every item above ``share`` is reported; a reported count
     exceeds the true one by at most ``N / (k + 1)``."""
     item = list(item)
-    s = misra_gries_summaries(df, item, k)
-    totals = df.agg(F.count(F.lit(1)).alias("_n"))
-    dec = s.where("_meta").agg(F.sum("_dec").alias("_d"))
+    # The summaries are small (at most k rows per task); one pass over the
+    # input builds them and the checkpoint serves both uses below.
+    s = reliable_checkpoint(misra_gries_summaries(df, item, k))
+    totals = s.where("_meta").agg(F.sum("_dec").alias("_d"), F.sum("_cnt").alias("_n")).first()
+    dec, n = int(totals["_d"] or 0), int(totals["_n"] or 0)
     merged = s.where(~F.col("_meta")).groupBy(*item).agg(F.sum("_cnt").alias("_c"))
-    out = (merged.crossJoin(F.broadcast(dec)).crossJoin(F.broadcast(totals))
-           .withColumn(count_col, (F.col("_c") + F.col("_d")).cast("long"))
-           .where(F.col(count_col) > F.lit(share) * F.col("_n"))
+    out = (merged.withColumn(count_col, (F.col("_c") + F.lit(dec)).cast("long"))
+           .where(F.col(count_col) > F.lit(share * n))
            .select(*item, count_col))
     if limit:
         out = out.orderBy(F.col(count_col).desc(), *item).limit(limit)
