@@ -8,6 +8,7 @@ and keep each file's path relative to the scanned root where it is needed.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,14 +92,31 @@ def json_load_declared(spark: SparkSession, path: str, schema: StructType,
     return parsed.select(*cols)
 
 
+_TOP_LEVEL = re.compile(r"""^\$(?:\.([A-Za-z_][A-Za-z0-9_]*)|\[['"]([^'"]+)['"]\])$""")
+
+
+def _top_level_key(path: str) -> str | None:
+    m = _TOP_LEVEL.match(path)
+    return None if m is None else (m.group(1) or m.group(2))
+
+
 def json_load_paths(spark: SparkSession, path: str, schema: StructType,
                     json_paths: list[str]) -> DataFrame:
     """Load JSON Lines through an ordered list of JSON paths: path ``i`` fills
     column ``i`` of ``schema``, converted to its type (ANSI casts fail on bad
-    values); an absent path gives NULL."""
+    values); an absent path gives NULL.  When every path names a top-level key
+    each line is parsed once (``json_tuple``); other paths are evaluated one by
+    one."""
     if len(json_paths) != len(schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(schema.fields)} columns")
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    keys = [_top_level_key(p) for p in json_paths]
+    if all(k is not None for k in keys):
+        distinct = list(dict.fromkeys(keys))
+        raw = lines.select(F.json_tuple("value", *distinct).alias(*[f"_{i}" for i in range(len(distinct))]))
+        pos = {k: i for i, k in enumerate(distinct)}
+        return raw.select(*[F.col(f"_{pos[k]}").cast(f.dataType).alias(f.name)
+                            for k, f in zip(keys, schema.fields)])
     return lines.select(*[F.get_json_object("value", p).cast(f.dataType).alias(f.name)
                           for p, f in zip(json_paths, schema.fields)])
 

@@ -115,3 +115,11 @@ def test_json_zone_appends_and_keeps_floats(spark):
     rows = back.select("x", "y", "z").distinct().collect()
     assert len(rows) == 1 and tuple(rows[0]) == tuple(df.select("x", "y", "z").first())
     spark.sql("USE default")
+
+
+def test_json_paths_reach_nested_values(spark):
+    root = work_dir(spark, "json_nested")
+    _write(root, "d/a.json", '{"o": {"k": 7}, "a": "x"}\n{"a": "y"}\n')
+    schema = StructType.fromDDL("k int, a string")
+    rows = json_load_paths(spark, f"{root}/d", schema, ["$.o.k", "$.a"]).collect()
+    assert sorted((tuple(r) for r in rows), key=repr) == sorted([(7, "x"), (None, "y")], key=repr)
