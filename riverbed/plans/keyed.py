@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riverbed import schemas
 from riverbed.operators.filters import non_empty
@@ -225,8 +226,7 @@ def build_keyed_tables(spark: SparkSession, lines: DataFrame, work_root: str, na
     return result
 
 
-def _consolidated_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
+def _consolidated_schema() -> StructType:
     return StructType([StructField(c, StringType(), True) for c in schemas.CONSOLIDATED_COLUMNS])
 
 

@@ -20,7 +20,8 @@ from riverbed.functions import epoch_ms_to_date
 from riverbed.operators.filters import consent_filter
 from riverbed.operators.graph import bipartite_components
 from riverbed.operators.latest import latest_per_key, merge_latest
-from riverbed.sources.catalog import use_namespace
+from riverbed.sources.catalog import declare_table, use_namespace
+from riverbed.sources.files import json_load_declared
 from riverbed.sources.sinks import write_json_zone
 from riverbed.sources.tables import read_table
 from riverbed.session import work_dir
@@ -347,7 +348,6 @@ def sensor_magnitude_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def lakehouse_promotion_job(spark: SparkSession, root: str) -> DataFrame:
     """Declare typed landing tables over the raw files in place, run the five
     zone jobs, and report each zone table's row count."""
-    from riverbed.sources.catalog import declare_table
     zw = ZoneWriter(spark, work_dir(spark, "lakehouse"))
     landing = {}
     for name, schema in [("customer_landing", schemas.CUSTOMER),
@@ -384,7 +384,6 @@ def promote_json_landing(spark: SparkSession, landing_root: str, zone_root: str)
     spelled in any case (``shareWithResearchAsOfDate`` fills the declared
     ``sharewithresearchasofdate``); each landing table is declared as a typed
     view over the files in place, then the five zone jobs run."""
-    from riverbed.sources.files import json_load_declared
     zw = ZoneWriter(spark, zone_root)
     landing = {}
     for entity, table, schema in LANDING_ENTITIES:

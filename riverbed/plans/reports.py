@@ -20,7 +20,7 @@ from riverbed.operators.latest import latest_per_key, merge_latest
 from riverbed.operators.sequence import with_previous, with_running_sum
 from riverbed.operators.topk import top_k_with_ties
 from riverbed.plans.star import songplays_all, time_from_events
-from riverbed.session import reliable_checkpoint
+from riverbed.session import reliable_checkpoint, work_dir
 from riverbed.sources.tables import read_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -345,7 +345,6 @@ def user_level_history_job(spark: SparkSession, root: str) -> DataFrame:
 def users_latest_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the keyed user table by merging two halves of the log files into
     a persistent table, then read the current view of it."""
-    from riverbed.session import work_dir
     events = _log(spark, root)
     half = F.pmod(F.xxhash64("src_file"), F.lit(2))
     path = work_dir(spark, "users_latest")
