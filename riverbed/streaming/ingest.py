@@ -28,10 +28,26 @@ def file_stream(spark: SparkSession, root: str, pattern: str, schema: StructType
     return df
 
 
-def run_available(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str, spark: SparkSession | None = None,
+                  state_partitions: int | None = None) -> None:
     """Process everything available now, in as many batches as the source's
-    limits give, then stop; progress is kept in ``checkpoint``."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    limits give, then stop; progress is kept in ``checkpoint``.
+
+    Stateful queries keep their state in as many partitions as the shuffle
+    partition setting has when the query first starts (the count is then fixed
+    in the checkpoint).  ``state_partitions`` sets it for this query only,
+    defaulting to the cluster's parallelism; the session setting is restored
+    once the query has started."""
+    if spark is None:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    else:
+        n = state_partitions or spark.sparkContext.defaultParallelism
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

@@ -31,12 +31,14 @@ def keyed_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, "_v.*", count_col))
 
 
-def run_keyed_state(state: DataFrame, table_root: str, checkpoint: str) -> None:
+def run_keyed_state(state: DataFrame, table_root: str, checkpoint: str,
+                    state_partitions: int | None = None) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after a failure rewrites only its own folder.
         batch.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    run_available(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint,
+                  state.sparkSession, state_partitions)
 
 
 def current_table(spark: SparkSession, table_root: str, keys: Sequence[str]) -> DataFrame:

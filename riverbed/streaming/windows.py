@@ -58,8 +58,9 @@ def user_sessions(stream: DataFrame) -> DataFrame:
 
 
 def run_windowed(spark: SparkSession, root: str, pattern: str, build, out_path: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                 checkpoint: str, max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None) -> None:
     stream = file_stream(spark, root, pattern, schemas.STAGING_EVENTS,
                          max_files_per_trigger=max_files_per_trigger)
     run_available(build(stream).writeStream.format("parquet").option("path", out_path)
-                  .outputMode("append"), checkpoint)
+                  .outputMode("append"), checkpoint, spark, state_partitions)
