@@ -97,3 +97,35 @@ def test_components_follow_long_chains(spark):
     comp = {r.email: r.component for r in bipartite_components(df, "email", "serial").collect()}
     assert all(comp[n] == "e00" for n in names)
     assert comp["x"] == "x"
+
+
+def test_star_components_match_brute_force_on_random_graphs(spark):
+    from riverbed.operators.graph import connected_components
+    rnd = random.Random(11)
+    nodes = [f"n{i:03d}" for i in range(120)]
+    edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(90)]
+    # A long chain and a hub, the shapes that need many rounds or skew.
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]
+    edges += [("hub", f"h{i:03d}") for i in range(50)]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for a, b in edges:
+        for x in (a, b):
+            members.setdefault(find(x), set()).add(x)
+    expected = {x: min(group) for group in members.values() for x in group
+                if len(group) > 1}
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == expected
