@@ -26,19 +26,21 @@ def write_json_zone(df: DataFrame, table: str, path: str, compression: str | Non
     table over it.  New columns are added to an existing table's schema first, so
     the table keeps reading older files."""
     spark = df.sparkSession
-    w = df.write.format("json").mode("append").option("path", path)
-    if compression:
-        w = w.option("compression", compression)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if table_exists(spark, table):
+    exists = table_exists(spark, table)
+    if exists:
         existing = {f.name.lower() for f in spark.table(table).schema.fields}
         new = [f for f in df.schema.fields if f.name.lower() not in existing]
         if new:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-        df.select(*spark.table(table).columns).write.format("json").mode("append") \
-            .options(**({"compression": compression} if compression else {})).save(path)
+        df = df.select(*spark.table(table).columns)
+    w = df.write.format("json").mode("append").option("path", path)
+    if compression:
+        w = w.option("compression", compression)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if exists:
+        w.save()
         spark.catalog.refreshTable(table)
     else:
         w.saveAsTable(table)
