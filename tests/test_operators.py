@@ -129,3 +129,23 @@ def test_star_components_match_brute_force_on_random_graphs(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_merge_order_does_not_matter(spark):
+    from hypothesis import given, settings, strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 3)),
+                    st.one_of(st.none(), st.sampled_from(["x", "y"])))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=12), st.integers(1, 11))
+    def check(rows, cut):
+        df = spark.createDataFrame(rows, "k string, t int, v string")
+        one = sorted(latest_per_key(df, ["k"], ["t"], "n").collect())
+        first = spark.createDataFrame(rows[:cut], "k string, t int, v string")
+        rest = spark.createDataFrame(rows[cut:], "k string, t int, v string")
+        start = latest_per_key(first, ["k"], ["t"], "n")
+        merged = sorted(merge_latest(start, rest, ["k"], ["t"], count_col="n").collect())
+        assert merged == one
+
+    check()
