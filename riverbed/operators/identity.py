@@ -27,9 +27,13 @@ def dense_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", start: in
     """Number rows ``start, start+1, ...`` in ascending ``order`` (NULLs first).
     Ties in ``order`` are numbered in an unspecified order, so pass a key that
     makes rows distinct when the ids must be reproducible."""
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_sort_cols(order)).sortWithinPartitions(*_sort_cols(order))
+    # Without an explicit count the range exchange is sized by adaptive query
+    # execution; coalesced ranges stay contiguous and in order.
+    if num_ranges:
+        ranged = df.repartitionByRange(num_ranges, *_sort_cols(order))
+    else:
+        ranged = df.repartitionByRange(*_sort_cols(order))
+    ranged = ranged.sortWithinPartitions(*_sort_cols(order))
     numbered = ranged.withColumn("_mid", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
