@@ -69,14 +69,25 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    active = F.when(F.col("auth") == "Logged In", _named_user())
-    return (events.groupBy(epoch_ms_to_date("ts").alias("day"))
-            .agg(F.countDistinct(active).alias("active_users"),
-                 F.countDistinct(F.when(F.col("level") == "paid", active)).alias("paid_users"),
-                 F.countDistinct(F.when(F.col("level") == "free", active)).alias("free_users"),
-                 F.count_if(F.col("status") == 404).alias("errors"),
-                 F.count_if(F.col("page") == "Submit Upgrade").alias("upgrades"),
-                 F.count_if(F.col("auth") == "Logged Out").alias("logged_out_rows")))
+    """Two aggregation levels instead of three distinct counts: per (day, user)
+    flags and row counts first (combined on the map side, so a hot user is one
+    row per task), then per day.  No row is expanded per distinct count."""
+    named = F.col("userId").isNotNull() & (F.col("userId") != "")
+    active = named & (F.col("auth") == "Logged In")
+    per_user = (events.groupBy(epoch_ms_to_date("ts").alias("day"), "userId")
+                .agg(F.max(active).alias("_a"),
+                     F.max(active & (F.col("level") == "paid")).alias("_p"),
+                     F.max(active & (F.col("level") == "free")).alias("_f"),
+                     F.count_if(F.col("status") == 404).alias("_e"),
+                     F.count_if(F.col("page") == "Submit Upgrade").alias("_u"),
+                     F.count_if(F.col("auth") == "Logged Out").alias("_o")))
+    return (per_user.groupBy("day")
+            .agg(F.count_if(F.col("_a")).alias("active_users"),
+                 F.count_if(F.col("_p")).alias("paid_users"),
+                 F.count_if(F.col("_f")).alias("free_users"),
+                 F.sum("_e").cast("long").alias("errors"),
+                 F.sum("_u").cast("long").alias("upgrades"),
+                 F.sum("_o").cast("long").alias("logged_out_rows")))
 
 
 def plays_by_state(events: DataFrame) -> DataFrame:
