@@ -32,11 +32,16 @@ def _named_user(col: str = "userId"):
 
 
 def plays_per_hour(events: DataFrame) -> DataFrame:
-    return (song_plays(events).groupBy(epoch_ms_to_hour_start("ts").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("plays"),
+    """Plays are first combined per (hour, user, session), so the two distinct
+    counts run over those combinations rather than over every play."""
+    per_pair = (song_plays(events)
+                .groupBy(epoch_ms_to_hour_start("ts").alias("hour_start"), "userId", "sessionId")
+                .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("level") == "paid").alias("_paid")))
+    return (per_pair.groupBy("hour_start")
+            .agg(F.sum("_n").cast("long").alias("plays"),
                  F.countDistinct(_named_user()).alias("listeners"),
                  F.countDistinct("sessionId").alias("sessions"),
-                 F.count_if(F.col("level") == "paid").alias("paid_plays")))
+                 F.sum("_paid").cast("long").alias("paid_plays")))
 
 
 def top_songs_daily(events: DataFrame, k: int = 10) -> DataFrame:
@@ -115,11 +120,15 @@ def song_catalogue_coverage(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def star_daily_rollup(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Fact rows joined to the time dimension, combined per report cell, user
+    and song first, so the two distinct counts run over those combinations."""
     fact = songplays_all(events, songs)
     time_dim = time_from_events(events)
-    joined = fact.join(time_dim, "start_time")
-    return (joined.groupBy("year", "week", "weekday", "hour", "level")
-            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("userid").alias("listeners"),
+    cell = ["year", "week", "weekday", "hour", "level"]
+    per_pair = (fact.join(time_dim, "start_time").groupBy(*cell, "userid", "song_id")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_pair.groupBy(*cell)
+            .agg(F.sum("_n").cast("long").alias("plays"), F.countDistinct("userid").alias("listeners"),
                  F.countDistinct("song_id").alias("songs")))
 
 
