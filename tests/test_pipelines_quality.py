@@ -19,6 +19,7 @@ CASES = [
     (pipelines.sql_transform_job, pipelines_sql.SQL_TRANSFORM_SQL),
     (quality.dq_non_empty_gate_job, quality_sql.DQ_NON_EMPTY_GATE_SQL),
     (quality.dq_key_uniqueness_job, quality_sql.DQ_KEY_UNIQUENESS_SQL),
+    (quality.dq_column_constraints_job, quality_sql.DQ_COLUMN_CONSTRAINTS_SQL),
     (lake.lakehouse_promotion_job, quality_sql.LAKEHOUSE_PROMOTION_SQL),
     (lake.dq_column_count_rule_job, quality_sql.DQ_COLUMN_COUNT_RULE_SQL),
 ]
