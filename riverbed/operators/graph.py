@@ -2,8 +2,9 @@
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
 Each round is a partial aggregation (the smallest neighbour of every node)
-and a join back to the edges, so a hub node is pre-combined per task and its
-join is split by AQE.  Rounds repeat until a large-star round changes no edge;
+and a join back to the edges.  The aggregate is stored before it is joined:
+Spark splits a hub node's rows among tasks only when both sides of the join
+are plain shuffles, not when one keeps the layout of an aggregation.  Rounds repeat until a large-star round changes no edge;
 the number of rounds grows with the logarithm of the component size, not with
 its diameter.  Edges are checkpointed every round to keep the lineage short.
 
@@ -32,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Every node connects its larger neighbours to its smallest neighbour
     (itself included)."""
     nb = _both_ways(edges)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = reliable_checkpoint(nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (nb.join(m, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -41,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node connects itself and its smaller neighbours to the smallest
     of them."""
     nb = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = nb.groupBy("u").agg(F.min("v").alias("m"))
+    m = reliable_checkpoint(nb.groupBy("u").agg(F.min("v").alias("m")))
     linked = nb.join(m, "u")
     moved = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
@@ -80,7 +81,8 @@ def bipartite_components(pairs: DataFrame, item: str, attr: str,
     item's component; items are linked when they share an attribute value.
     ``nodes`` (one ``item`` column) adds items without links."""
     links = pairs.select(item, attr).where(F.col(item).isNotNull() & F.col(attr).isNotNull()).distinct()
-    heads = links.groupBy(attr).agg(F.min(item).alias("_head"))
+    links = reliable_checkpoint(links)
+    heads = reliable_checkpoint(links.groupBy(attr).agg(F.min(item).alias("_head")))
     edges = (links.join(heads, attr).where(F.col(item) != F.col("_head"))
              .select(F.col(item).alias("src"), F.col("_head").alias("dst")))
     comp = connected_components(edges)
