@@ -5,7 +5,7 @@ Every source gets a target number of words, so each of its documents should be t
 copy probability.  Two documents at a time, words are moved from one's probability to the
 other's until one is 0 or 1, in a random direction whose odds keep both expectations.  The
 probable words of a source thus never change, and what is taken misses the target by less
-than one document.
+than one document; the last two of a source are settled so that it comes closest.
 
 The rounding runs as a reduction tree: documents are dealt to buckets of bounded size by a
 hash, each bucket leaves at most one undecided document, and those are dealt to buckets
@@ -70,7 +70,7 @@ def _pivot(sizes: np.ndarray, rest: np.ndarray, random: np.random.Generator,
            last: bool) -> np.ndarray:
     """Round the copy probabilities ``rest``; all but one end at 0 or 1, and that one too
     if this is the last bucket of its source."""
-    rest = rest.tolist()
+    before, rest = rest, rest.tolist()
     draws = random.random(len(rest))
     held = None
     for i, size in enumerate(sizes.tolist()):
@@ -91,9 +91,24 @@ def _pivot(sizes: np.ndarray, rest: np.ndarray, random: np.random.Generator,
             rest[k] = 0.0 if value < 1e-9 else 1.0 if value > 1 - 1e-9 else value
         open_ = [k for k in (i, j) if 0 < rest[k] < 1]
         held = open_[0] if open_ else None
+    rounded = np.array(rest)
     if last and held is not None:
-        rest[held] = float(draws[held] < rest[held])
-    return np.array(rest)
+        _settle(sizes.astype(float), before, rounded, held)
+    return rounded
+
+
+def _settle(sizes: np.ndarray, before: np.ndarray, rest: np.ndarray, held: int) -> None:
+    """Round the last open document, and change one other rounded one if that brings the
+    words taken closer to what was expected."""
+    kept, best = rest[held], (np.inf, 0.0, held)
+    change = np.where(before > 0, np.where(rest == 1, -sizes, sizes), 0.0)
+    change[held] = 0.0
+    for value in (0.0, 1.0):
+        missed = np.abs(change + (value - kept) * sizes[held])
+        best = min(best, (float(missed.min()), value, int(missed.argmin())))
+    if best[2] != held and change[best[2]]:
+        rest[best[2]] = 1 - rest[best[2]]
+    rest[held] = best[1]
 
 
 def _round_buckets(units: DataFrame, level: int, seed: int) -> DataFrame:
