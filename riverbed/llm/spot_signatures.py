@@ -60,17 +60,20 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, F.lit(1.0)).otherwise(shared / either)
 
 
-def with_next(docs: DataFrame, columns: list[str], prefix: str = "next_", rows: int = 2000) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prefix: str = "next_", rows: int = 2000,
+              most_stretches: int = 100_000) -> DataFrame:
     """Adds ``columns`` of the next row in descending ``doc_id``; the last row's is the first.
 
     ``docs`` has a 64-bit ``tie`` column that orders rows of one id.  Rows are dealt to
-    stretches of ids with about ``rows`` rows each.  The first row of each stretch also
-    visits the stretch before it, so neighbours are found without a global sort."""
+    stretches of ids with about ``rows`` rows each, or more if that would take over
+    ``most_stretches``.  The first row of each stretch also visits the stretch before it, so
+    neighbours are found without a global sort and the rows are shuffled once."""
     low, high, total = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     if not total:
         return docs.select("*", *[F.col(c).alias(prefix + c) for c in columns])
     low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * rows // total)
+    ids = high - low + 1
+    width = max(1, ids * rows // total, -(-ids // most_stretches))
     stretch = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / width), F.lit((high - low) // width + 1))
     placed = docs.withColumn("_at", stretch.cast("long"))
     order = [F.col("doc_id").desc_nulls_last(), F.col("tie")]
@@ -84,7 +87,8 @@ def with_next(docs: DataFrame, columns: list[str], prefix: str = "next_", rows:
     same = placed["doc_id"].eqNullSafe(visits["_id"]) & (placed["tie"] == visits["_tie"])
     stays = F.struct(F.col("_at").alias("at"), F.lit(False).alias("visits"))
     visit = F.struct(F.col("_before").alias("at"), F.lit(True).alias("visits"))
-    spread = (placed.join(visits, same, "left")
+    # ``most_stretches`` short rows at most are broadcast.
+    spread = (placed.join(F.broadcast(visits), same, "left")
               .withColumn("_place", F.explode(F.when(F.col("_before").isNull(), F.array(stays)).otherwise(F.array(stays, visit))))
               .drop("_id", "_tie", "_before", "_at"))
     along = Window.partitionBy("_place.at").orderBy("_place.visits", *order)
