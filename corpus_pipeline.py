@@ -26,8 +26,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group linked by 80 percent or more of five-word shingles."""
-    return keep_one_of_each(docs, width=5, percent=80)
+    """One document of every group linked by 90 percent or more of three-word shingles."""
+    return keep_one_of_each(docs, width=3, percent=90)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
