@@ -81,9 +81,15 @@ def fit_quality(sample: Sequence[tuple[str, int]], least_docs: int = 5, smoothin
     """A model from ``(text, label)`` rows; features of fewer than ``least_docs`` are left out."""
     if len({label for _, label in sample}) < 2:
         return QualityModel()
+    # Most features occur once.  Counts by hash tell them apart before any is kept.
+    slots = 1 << 22
+    seen = np.zeros(slots, dtype=np.int32)
+    for text, _ in sample:
+        seen[np.unique(np.fromiter((hash(g) % slots for g in grams(text)), dtype=np.int64))] += 1
+    frequent = (seen >= least_docs).tobytes()
     counts = (Counter(), Counter())
     for text, label in sample:
-        counts[label].update(grams(text))
+        counts[label].update(g for g in grams(text) if frequent[hash(g) % slots])
     names = sorted((g for g in counts[0].keys() | counts[1].keys() if counts[0][g] + counts[1][g] >= least_docs),
                    key=str)
     number = {g: i for i, g in enumerate(names)}
