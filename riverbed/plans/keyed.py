@@ -124,7 +124,8 @@ class KeyedTable:
     key and sorted by the full key.  ``upsert`` merges new rows into the stored
     ones (the greater row by ``order`` wins), materializes the result at a new
     location and only then repoints the table, so a failed load never leaves
-    it empty.  One writer at a time is assumed."""
+    it empty.  The bucket count is fixed when the table is first written.  One
+    writer at a time is assumed."""
 
     def __init__(self, spark: SparkSession, name: str, root: str, partition_key: list[str],
                  clustering: list[str], order: list[str], buckets: int | None = None):
@@ -136,15 +137,22 @@ class KeyedTable:
     def key(self) -> list[str]:
         return self.partition_key + self.clustering
 
+    def _stored_buckets(self) -> int:
+        """The bucket count that the catalog has for the stored table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
+        return int(details.where("col_name = 'Num Buckets'").first()["data_type"])
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         exists = self.spark.catalog.tableExists(self.name)
+        buckets = self._stored_buckets() if exists else self.buckets
         if exists:
             rows = self.spark.table(self.name).select(*rows.columns).unionByName(rows)
         merged = latest_per_key(rows, self.key, self.order)
         path = f"{self.root}/{self.name.replace('`', '').replace('.', '_')}-{uuid.uuid4().hex[:8]}"
         target = f"{self.name}_load_{uuid.uuid4().hex[:6]}" if exists else self.name
-        (merged.repartition(self.buckets, *self.partition_key).write.format("parquet")
-         .bucketBy(self.buckets, *self.partition_key).sortBy(*self.key)
+        # Rebalancing splits a hot partition key among tasks; each adds a file to its bucket.
+        (merged.hint("rebalance", buckets, *self.partition_key).write.format("parquet")
+         .bucketBy(buckets, *self.partition_key).sortBy(*self.key)
          .option("path", path).saveAsTable(target))
         if exists:
             # One catalog change repoints the table to the finished files.

@@ -129,8 +129,8 @@ def duplicate_serial_report(customers: DataFrame, steps: DataFrame) -> DataFrame
               .groupBy("serialnumber")
               .agg(F.countDistinct("email").alias("emails"), F.count(F.lit(1)).alias("records"))
               .where(F.col("emails") >= 2))
-    readings = (steps.join(shared.select("serialnumber"), "serialnumber", "left_semi")
-                .groupBy("serialnumber").agg(F.count(F.lit(1)).alias("device_readings")))
+    # Counted before the join, so a busy device's readings are combined where they are read.
+    readings = steps.groupBy("serialnumber").agg(F.count(F.lit(1)).alias("device_readings"))
     return (shared.join(readings, "serialnumber", "left")
             .select("serialnumber", "emails", "records",
                     F.coalesce("device_readings", F.lit(0)).alias("device_readings")))

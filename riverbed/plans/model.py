@@ -73,7 +73,10 @@ def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
 
 
 def _same_user_examples(spark: SparkSession, root: str) -> DataFrame:
-    return training_examples(lake.machine_learning_curated_same_user_job(spark, root))
+    """Training examples, stored once: fitting and scoring read them several times."""
+    path = f"{work_dir(spark, 'distance_examples')}/examples"
+    training_examples(lake.machine_learning_curated_same_user_job(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def step_distance_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -148,17 +148,19 @@ def stage_append_twice_job(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("staging_songs")
 
 
-STEP_TRAINER_TRUSTED_TRANSFORM = """
-SELECT s.serialnumber, s.sensorreadingtime, s.distancefromobject, c.customername, c.email,
-  c.birthday, c.sharewithpublicasofdate, c.sharewithresearchasofdate,
-  c.sharewithfriendsasofdate, c.lastupdatedate, c.phone
-FROM step_trainer_landing s JOIN customer_trusted c ON s.serialnumber = c.serialnumber
+DEVICE_RANGE_TRANSFORM = """
+SELECT owner.serialnumber AS device, COUNT(DISTINCT owner.email) AS owners,
+  MIN(reading.distancefromobject) AS nearest, MAX(reading.distancefromobject) AS farthest
+FROM consenting_owner AS owner LEFT JOIN device_reading AS reading
+  ON reading.serialnumber = owner.serialnumber
+GROUP BY owner.serialnumber
 """
 
 
 def sql_transform_job(spark: SparkSession, root: str) -> DataFrame:
-    """A user transform passed as SQL: device readings of consenting customers."""
-    return sql_transform(spark, STEP_TRAINER_TRUSTED_TRANSFORM, {
-        "step_trainer_landing": read_table(spark, root, "step_trainer_landing"),
-        "customer_trusted": customer_trusted(read_table(spark, root, "customer_landing")),
+    """A user transform passed as SQL: the range of distances that each consenting
+    owner's device has measured, with devices that sent nothing."""
+    return sql_transform(spark, DEVICE_RANGE_TRANSFORM, {
+        "device_reading": read_table(spark, root, "step_trainer_landing"),
+        "consenting_owner": customer_trusted(read_table(spark, root, "customer_landing")),
     })

@@ -3,7 +3,7 @@
 from riverbed.plans.star_sql import (ARTISTS_DIM_SQL, SONGPLAYS_ALL_SQL, SONGPLAYS_MATCHED_SQL,
                                      SONGS_DIM_SQL, START_TIME, TIME_FROM_EVENTS_SQL,
                                      USERS_ACTIVE_SQL, USERS_LISTENERS_SQL)
-from riverbed.plans.lake_sql import STEP_TRAINER_TRUSTED_SQL
+from riverbed.plans.lake_sql import CUSTOMER_TRUSTED_SQL
 
 
 def _counts(pairs):
@@ -49,4 +49,10 @@ SELECT num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
   song_id, title, duration, year FROM song_files
 """
 
-SQL_TRANSFORM_SQL = STEP_TRAINER_TRUSTED_SQL
+SQL_TRANSFORM_SQL = f"""
+WITH o AS ({CUSTOMER_TRUSTED_SQL}),
+  r AS (SELECT serialnumber, MIN(distancefromobject) AS nearest, MAX(distancefromobject) AS farthest
+        FROM step_trainer_landing GROUP BY serialnumber)
+SELECT o.serialnumber, COUNT(DISTINCT o.email), ANY_VALUE(r.nearest), ANY_VALUE(r.farthest)
+FROM o LEFT JOIN r ON r.serialnumber = o.serialnumber GROUP BY o.serialnumber
+"""

@@ -29,7 +29,8 @@ def stage_events_for_day(wh: Warehouse, log_root: str, run_date: dt.date,
     """Empty the events staging table and reload it, by field name, from the
     files under the rendered key only."""
     prefix = render_key(template, run_date)
-    rows = json_load_declared(wh.spark, f"{log_root.rstrip('/')}/{prefix}*", schemas.STAGING_EVENTS)
+    rows = json_load_declared(wh.spark, f"{log_root.rstrip('/')}/{prefix}*", schemas.STAGING_EVENTS,
+                              key_spellings=schemas.STAGING_EVENTS.fieldNames())
     wh.replace("staging_events", rows)
     return wh.table("staging_events")
 
@@ -39,14 +40,14 @@ def _day_glob(log_root: str, days: list[dt.date]) -> str:
     return f"{log_root.rstrip('/')}/log_data/*/*/{{{alts}}}-*"
 
 
-def read_log_days(spark: SparkSession, log_root: str, days: list[dt.date]) -> DataFrame | None:
-    """Rows of the log files named for ``days`` only (other files are never
-    listed), with their relative path; None when no such file exists."""
+def read_log_days(spark: SparkSession, log_root: str, days: list[dt.date]) -> DataFrame:
+    """Rows of the log files named for ``days`` only, with their relative path;
+    none when no such file exists.  A missing log folder is an error."""
     try:
         df = (spark.read.schema(schemas.STAGING_EVENTS).option("mode", "FAILFAST")
               .json(_day_glob(log_root, days)))
     except AnalysisException:
-        return None
+        return read_log_days_all(spark, log_root).where(F.lit(False))
     return df.select("*", relative_file_path(log_root).alias("src_file"))
 
 
@@ -67,10 +68,17 @@ def load_partitioned(df: DataFrame, table_path: str) -> None:
 
 def backfill_days(spark: SparkSession, log_root: str, table_path: str, first: dt.date,
                   last: dt.date) -> None:
+    """Replace the days ``first`` to ``last`` by what their log files hold now;
+    a day without rows ends up empty."""
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     rows = read_log_days(spark, log_root, days)
-    if rows is not None:
+    filled = {r[0] for r in rows.select(file_date()).distinct().collect()}
+    if filled:
         load_partitioned(rows, table_path)
+    nothing = rows.where(F.lit(False))
+    for day in days:
+        if day not in filled:
+            nothing.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/file_date={day.isoformat()}")
 
 
 def day_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -19,22 +19,21 @@ from pyspark.sql.types import StructField, StructType
 _NO_NULL_MARKER = "\u0000"
 
 
-def path_uri(path: str) -> str:
-    """The URI form Spark reports in ``_metadata.file_path`` for ``path``."""
-    if "://" in path:
-        if path.startswith("file://"):
-            return "file:" + path[len("file://"):].rstrip("/")
-        return path.rstrip("/")
-    if path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + os.path.abspath(path).rstrip("/")
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_file_path(root: str) -> Column:
-    """Path of the row's source file relative to ``root``."""
-    prefix = path_uri(root) + "/"
-    fp = F.col("_metadata.file_path")
-    return F.when(fp.startswith(prefix), F.substring(fp, len(prefix) + 1, 1 << 30)).otherwise(fp)
+    """Path of the row's source file relative to ``root``, as plain text.
+
+    Spark reports files as encoded URIs of their store.  The store is left out of
+    the comparison, so ``root`` may name it or not; a file outside ``root`` is an
+    error."""
+    folder = re.sub(_STORE, "", root)
+    prefix = (folder if folder.startswith("/") else os.path.abspath(folder)).rstrip("/") + "/"
+    plus_kept = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(plus_kept), _STORE, "")
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(
+        F.raise_error(F.concat(path, F.lit(f" is not below {prefix}"))))
 
 
 def json_scan_recursive(spark: SparkSession, paths, schema: StructType | None = None) -> DataFrame:
@@ -45,12 +44,19 @@ def json_scan_recursive(spark: SparkSession, paths, schema: StructType | None =
     return r.json(paths)
 
 
-def discover_json_keys(spark: SparkSession, path: str) -> list[str]:
-    """Distinct top-level key spellings in JSON Lines files (a light pass that
-    only ships small key sets through a map-side distinct)."""
+def discover_json_keys(spark: SparkSession, path: str, columns: list[str]) -> list[str]:
+    """The spellings, in upper or lower case, that JSON Lines files use for
+    ``columns``; other keys never leave the tasks."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    keys = lines.select(F.explode(F.json_object_keys("value")).alias("k")).distinct()
-    return [r.k for r in keys.collect()]
+    keys = lines.select(F.explode(F.json_object_keys("value")).alias("k"))
+    known = F.lower("k").isin([c.lower() for c in columns])
+    return [r.k for r in keys.where(known).distinct().collect()]
+
+
+def _json_line(ok: Column) -> Column:
+    """The line's text; a line that is not ``ok`` fails the load."""
+    return F.when(ok, F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("not a valid JSON line: "), F.substring("value", 1, 200))))
 
 
 def json_load_declared(spark: SparkSession, path: str, schema: StructType,
@@ -59,11 +65,12 @@ def json_load_declared(spark: SparkSession, path: str, schema: StructType,
     keys to columns case-insensitively.  Missing keys give NULL, unknown keys are
     ignored, and a malformed line or a value of the wrong type fails the load.
 
-    ``key_spellings`` lists the key spellings the producer uses; when omitted they
-    are discovered from the files first.
+    ``key_spellings`` lists the key spellings the producer uses, and a key that
+    matches a column in another spelling fails the load; when omitted they are
+    discovered from the files first, which reads them twice.  Blank lines fail.
     """
     if key_spellings is None:
-        key_spellings = discover_json_keys(spark, path)
+        key_spellings = discover_json_keys(spark, path, schema.fieldNames())
     variants: dict[str, list[str]] = {f.name: [] for f in schema.fields}
     by_lower = {f.name.lower(): f.name for f in schema.fields}
     for k in sorted(set(key_spellings)):
@@ -83,6 +90,10 @@ def json_load_declared(spark: SparkSession, path: str, schema: StructType,
     # position to unique names: spellings differing only in case would be
     # ambiguous to name-based field access.
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    spelled = [f.name for f in read_fields]
+    strange = F.exists(F.json_object_keys("value"),
+                       lambda k: F.lower(k).isin(list(by_lower)) & ~k.isin(spelled))
+    lines = lines.select(_json_line(F.coalesce(~strange, F.lit(False))).alias("value"))
     parsed = lines.select(F.from_json("value", StructType(read_fields), {"mode": "FAILFAST"})
                           .cast(StructType(alias_fields)).alias("j"))
     cols = []
@@ -106,10 +117,11 @@ def json_load_paths(spark: SparkSession, path: str, schema: StructType,
     column ``i`` of ``schema``, converted to its type (ANSI casts fail on bad
     values); an absent path gives NULL.  When every path names a top-level key
     each line is parsed once (``json_tuple``); other paths are evaluated one by
-    one."""
+    one.  A blank or malformed line fails the load."""
     if len(json_paths) != len(schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(schema.fields)} columns")
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select(_json_line(F.json_object_keys("value").isNotNull()).alias("value")))
     keys = [_top_level_key(p) for p in json_paths]
     if all(k is not None for k in keys):
         distinct = list(dict.fromkeys(keys))
@@ -124,7 +136,8 @@ def json_load_paths(spark: SparkSession, path: str, schema: StructType,
 def prefix_glob(root: str, prefix: str) -> str:
     """Glob that matches every file whose path relative to ``root`` starts with
     ``prefix`` (a plain string prefix, so sibling folders sharing it match)."""
-    return f"{root.rstrip('/')}/{prefix}*"
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", prefix)
+    return f"{root.rstrip('/')}/{literal}*"
 
 
 def prefix_scan_json(spark: SparkSession, root: str, prefix: str, schema: StructType,
@@ -140,10 +153,11 @@ def csv_dir_scan(spark: SparkSession, root: str, schema: StructType,
                  file_column: str | None = "src_file", relative_to: str | None = None) -> DataFrame:
     """Every CSV file below ``root`` at any depth, each header skipped, every
     field kept as text exactly as written: quoted commas and doubled quotes are
-    decoded, blanks are kept, an empty quoted field stays ``''``.  The file
+    decoded, blanks and quoted line breaks are kept, an empty quoted field stays
+    ``''``.  A file is one task's work, since a line break may lie inside quotes.  The file
     column holds paths relative to ``relative_to`` (default ``root``)."""
     df = spark.read.csv(root, schema=schema, header=True, quote='"', escape='"',
-                        encoding="UTF-8", recursiveFileLookup=True,
+                        encoding="UTF-8", recursiveFileLookup=True, multiLine=True,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         nullValue=_NO_NULL_MARKER, mode="FAILFAST")
     cols = [F.col(c) for c in schema.fieldNames()]

@@ -41,6 +41,8 @@ def write_json_zone(df: DataFrame, table: str, path: str, compression: str | Non
         w = w.partitionBy(*partition_by)
     if exists:
         w.save()
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(table)
     else:
         w.saveAsTable(table)

@@ -16,8 +16,13 @@ def file_stream(spark: SparkSession, root: str, pattern: str, schema: StructType
                 fmt: str = "json", max_files_per_trigger: int | None = None,
                 file_column: str | None = None) -> DataFrame:
     """A streaming frame over files matching ``root/pattern``, oldest first,
-    with each row's file path relative to ``root`` if ``file_column`` is set."""
-    r = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    with each row's file path relative to ``root`` if ``file_column`` is set.
+
+    Files count as new whatever their timestamps: Spark by default passes over
+    those more than a week older than the newest one seen.  The price is that
+    the checkpoint keeps every file's name, and the driver holds them in memory."""
+    r = (spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+         .option("maxFileAge", "36500d"))
     if fmt == "json":
         r = r.option("mode", "FAILFAST")
     if max_files_per_trigger:

@@ -87,3 +87,15 @@ def test_keyed_build_counts_and_rerun(spark, sf001):
     }
     assert out == exp
     spark.sql("USE default")
+
+
+def test_upserts_keep_all_keys_when_the_partition_count_changes(spark):
+    wd = work_dir(spark, "keyed_counts")
+    keyed.use_namespace(spark, "keyed_count_test", f"{wd}/_catalog")
+    rows = spark.range(600).selectExpr("CAST(id % 97 AS INT) AS k", "CAST(id AS INT) AS c", "id AS v")
+    for buckets in (4, 16, 7):
+        table = keyed.KeyedTable(spark, "keyed_count_test.t", wd, ["k"], ["c"], ["v"], buckets=buckets)
+        stored = table.upsert(rows)
+        assert stored.groupBy("k").count().agg(F.sum("count")).first()[0] == 600
+        assert all(stored.where(F.col("k") == k).count() == len(range(k, 600, 97)) for k in (0, 5, 96))
+    spark.sql("USE default")

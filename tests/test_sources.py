@@ -123,3 +123,49 @@ def test_json_paths_reach_nested_values(spark):
     schema = StructType.fromDDL("k int, a string")
     rows = json_load_paths(spark, f"{root}/d", schema, ["$.o.k", "$.a"]).collect()
     assert sorted((tuple(r) for r in rows), key=repr) == sorted([(7, "x"), (None, "y")], key=repr)
+
+
+@pytest.mark.parametrize("bad", ["\n", "  \n", '{"a": \n', "text\n"])
+def test_json_loads_fail_on_blank_and_malformed_lines(spark, bad):
+    root = work_dir(spark, "json_lines")
+    _write(root, "d/a.json", '{"userId": "x"}\n' + bad + '{"userId": "y"}\n')
+    with pytest.raises(Exception):
+        json_load_paths(spark, f"{root}/d", StructType.fromDDL("a string"), ["$.userId"]).collect()
+    with pytest.raises(Exception):
+        json_load_declared(spark, f"{root}/d", SMALL).collect()
+
+
+def test_declared_load_fails_on_an_unlisted_spelling(spark):
+    root = work_dir(spark, "json_spelling")
+    _write(root, "d/a.json", '{"USERID": "x"}\n')
+    with pytest.raises(Exception):
+        json_load_declared(spark, f"{root}/d", SMALL, key_spellings=["userId"]).collect()
+
+
+def test_file_names_and_prefixes_are_plain_text(spark):
+    root = work_dir(spark, "plain_names")
+    names = ["song_data/é x+1%20.json", "song_data/[a]{b}.json", "song_data/a.json"]
+    for name in names:
+        _write(root, name, '{"song_id": "S", "title": "t"}\n')
+    scan = lambda prefix: {r.src_file for r in prefix_scan_json(spark, root, prefix, schemas.SONG_FILE).collect()}
+    assert scan("song_data/") == set(names)
+    assert scan("song_data/[a]{") == {"song_data/[a]{b}.json"}
+
+
+def test_csv_keeps_quoted_line_breaks(spark):
+    root = work_dir(spark, "csv_breaks")
+    df = spark.createDataFrame([("one\ntwo", "x"), ("three", "y")], "a string, b string")
+    write_csv_quote_all(df, f"{root}/out")
+    back = csv_dir_scan(spark, f"{root}/out", df.schema, file_column=None)
+    assert back.count() == 2
+    assert sorted(tuple(r) for r in back.collect()) == [("one\ntwo", "x"), ("three", "y")]
+
+
+def test_new_partitions_of_a_zone_are_visible(spark):
+    root = work_dir(spark, "zone_parts")
+    use_namespace(spark, "zone_parts_db", f"{root}/_catalog")
+    for day in ("d1", "d2"):
+        df = spark.createDataFrame([(1, day)], "v int, day string")
+        write_json_zone(df, "zone_parts_db.t", f"{root}/t", partition_by=["day"])
+    assert spark.table("zone_parts_db.t").count() == 2
+    spark.sql("USE default")

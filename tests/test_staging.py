@@ -4,6 +4,9 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from riverbed import schemas
 from riverbed.operators.load import Warehouse
 from riverbed.plans import staging
@@ -57,3 +60,18 @@ def test_backfill_touches_only_its_days(spark):
     staging.backfill_days(spark, root, table, dt.date(2024, 12, 2), dt.date(2024, 12, 2))
     counts = {r.file_date.isoformat(): r.rows for r in staging.day_counts(spark, table).collect()}
     assert counts == {"2024-12-01": 1, "2024-12-02": 3, "2024-12-03": 1}
+
+
+def test_backfill_clears_an_emptied_day_and_needs_its_folder(spark):
+    root = work_dir(spark, "backfill_empty")
+    for day, users in [("2024-12-01", ["a"]), ("2024-12-02", ["b"])]:
+        _day_file(root, day, users)
+    table = f"{work_dir(spark, 'backfill_empty_table')}/events"
+    staging.load_partitioned(staging.read_log_days_all(spark, root), table)
+    _day_file(root, "2024-12-02", [])
+    staging.backfill_days(spark, root, table, dt.date(2024, 12, 2), dt.date(2024, 12, 3))
+    counts = {r.file_date.isoformat(): r.rows for r in staging.day_counts(spark, table).collect()}
+    assert counts == {"2024-12-01": 1}
+    with pytest.raises(AnalysisException):
+        staging.backfill_days(spark, f"{root}/elsewhere", table, dt.date(2024, 12, 1), dt.date(2024, 12, 1))
+    assert staging.day_counts(spark, table).count() == 1

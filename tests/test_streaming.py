@@ -3,9 +3,13 @@ restarts, late rows within the bound, idempotent keyed merges."""
 
 import json
 import os
+import time
+
+from pyspark.sql.types import StructType
 
 from riverbed.session import work_dir
 from riverbed.streaming import jobs
+from riverbed.streaming.ingest import ingest_files
 
 
 def _local(p):
@@ -71,3 +75,16 @@ def test_users_merge_stream_matches_batch(spark):
     _log_file(landing, "2024-12-01", [_row("1", T0 + 10, level="free")], 1_700_000_100)
     got = jobs.users_latest_stream(spark, landing, out, ckpt)
     assert {r.user_id: (r.level, r.events) for r in got.collect()} == {"1": ("paid", 2), "2": ("free", 1)}
+
+
+def test_a_late_file_with_an_old_timestamp_is_ingested(spark):
+    root, out = work_dir(spark, "old_file"), work_dir(spark, "old_file_out")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(local, exist_ok=True)
+    now = time.time()
+    for name, age in (("new", 0), ("old", 30 * 86_400)):
+        with open(f"{local}/{name}.json", "w", encoding="utf-8") as fh:
+            fh.write('{"v": "%s"}\n' % name)
+        os.utime(f"{local}/{name}.json", (now - age, now - age))
+        ingest_files(spark, root, "*.json", StructType.fromDDL("v string"), f"{out}/table", f"{out}/checkpoint")
+    assert sorted(r.v for r in spark.read.parquet(f"{out}/table").collect()) == ["new", "old"]
