@@ -17,6 +17,14 @@ def arrow_schema(ddl: str) -> pa.Schema:
                       (column.split() for column in ddl.split(","))])
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]], ddl: str,
                rows: int = 256) -> DataFrame:
     """Apply a function to every slice of at most ``rows`` rows.

@@ -93,7 +93,7 @@ def page_items(page: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 #: Pages' conventions as counts of words (inside, outside) of the article.
-_PRIOR = {(_ARTICLE, None): (200, 2), (_OUT, None): (1, 200), (_OTHER, None): (3, 2),
+_PRIOR = {(_ARTICLE, None): (200, 2), (_OUT, None): (1, 20), (_OTHER, None): (3, 2),
           (_OTHER, "p"): (30, 3), (_OTHER, "h1"): (10, 4), (_OTHER, "blockquote"): (10, 1),
           (_OTHER, "pre"): (10, 1), (_OTHER, "li"): (2, 5), (_OTHER, "body"): (2, 5), (_OTHER, ""): (2, 3)}
 

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.arrow_rows import unused_name
 from riverbed.operators.identity import dense_ids
 from riverbed.session import reliable_checkpoint
 from riverbed.sources.tables import read_table
@@ -162,15 +163,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as :func:`mix_sources` takes it, with all
     its columns.  Rows equal in id, source and text stand for each other."""
-    key = ["_id", "_hash", "_source"]
-    taken = (mix_sources(docs, **options)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"))
-             .agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
-    own = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_hash": F.xxhash64("text"),
-                            "_source": F.col("source")}).dropDuplicates(key)
-    match = [own[k].eqNullSafe(taken[k]) for k in key]
-    return (own.join(taken, match).select(*[own[c] for c in docs.columns],
-                                          F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy"))
+    name, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
+    key = lambda text_hash: F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), text_hash,
+                                       F.col("source").isNull(), "source").alias(name)
+    taken = (mix_sources(docs, **options).groupBy(key(F.col("text_hash"))).agg(F.sum("copies").alias("n"))
+             .where("n > 0").select(name, F.sequence(F.lit(1), "n").alias(copy)))
+    own = docs.select("*", key(F.xxhash64("text"))).dropDuplicates([name])
+    return own.join(taken, name).withColumn(copy, F.explode(copy)).select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

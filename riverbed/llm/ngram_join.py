@@ -28,16 +28,16 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.arrow_rows import map_slices
+from riverbed.llm.arrow_rows import map_slices, unused_name
 from riverbed.llm.shingles import mix, shingle_sets
 from riverbed.operators.graph import connected_components
 from riverbed.session import reliable_checkpoint
 from riverbed.sources.tables import read_table
 
-SET_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, keys array<bigint>"
+SET_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, keys array<bigint>"
 
 #: Ratio of the longest to the shortest set of a length class.
 _CLASS_RATIO = 1.4
@@ -93,7 +93,7 @@ def shingle_index(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def start():
         def index(batch):
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
-            return {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+            return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
                     "n_shingles": list(map(len, sets)), "set_id": [set_id(s) if len(s) else None for s in sets],
                     "keys": [block_keys(s, percent) if len(s) else [] for s in sets]}
         return index
@@ -101,8 +101,14 @@ def shingle_index(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return map_slices(_keyed(docs), start, SET_SCHEMA)
 
 
+def _row_key() -> Column:
+    """One number for a row's id and text, so that a shuffle by it serves both a join and the
+    removal of repeated rows."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), F.col("text"))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), "text")
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -168,19 +174,18 @@ def _tasks(members: DataFrame, task_shingles: int) -> DataFrame:
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                    task_shingles: int = 1_500_000) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, class_id, component_id)``, one row per input row.
+    """``(doc_id, row_key, n_shingles, class_id, component_id)``, one row per input row.
 
     ``class_id`` is shared by linked documents and NULL for those without shingles;
     ``component_id`` is the class's smallest ``doc_id``."""
     rows = reliable_checkpoint(shingle_index(docs, width, percent))
     sets = rows.where("set_id IS NOT NULL")
-    first = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("_first"),
+    first = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("_first"),
                                        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("_least"))
     first = reliable_checkpoint(first)
     members = _tasks(first.join(_clusters(sets), "set_id"), task_shingles).select(
-        "set_id", "task", "whole", F.col("_first.doc_id").alias("_id"), F.col("_first.text_hash").alias("_hash"))
-    own = _keyed(docs).dropDuplicates(["doc_id", "text_hash"])
-    texts = own.join(members, own["doc_id"].eqNullSafe(members["_id"]) & (own["text_hash"] == members["_hash"]))
+        "set_id", "task", "whole", F.col("_first.row_key").alias("row_key"))
+    texts = _keyed(docs).join(members, "row_key").dropDuplicates(["row_key"])
 
     def hashed(batches):
         for batch in batches:
@@ -209,7 +214,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     ids = classes.groupBy("class_id").agg(F.min("_least").alias("component_id"))
     classes = reliable_checkpoint(classes.join(ids, "class_id").select("set_id", "class_id", "component_id"))
     return rows.drop("keys").join(classes, "set_id", "left").select(
-        "doc_id", "text_hash", "n_shingles", "class_id",
+        "doc_id", "row_key", "n_shingles", "class_id",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
@@ -217,13 +222,13 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents with one of every class of linked ones, the one with the smallest id;
     all their columns stay, and so does every document without words."""
     linked = link_documents(docs, **options).where("class_id IS NOT NULL")
-    kept = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash")))
-                                          .alias("_k")).select(F.col("_k.doc_id").alias("_id"), F.col("_k.text_hash").alias("_hash"))
+    name = unused_name(docs, "_row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = linked.groupBy("class_id").agg(first.alias("_first")).select(F.col("_first.row_key").alias(name))
     words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    own = (docs.where(words).withColumns({"_own_id": F.col("doc_id").cast("long"), "_own_hash": F.xxhash64("text")})
-           .dropDuplicates(["_own_id", "_own_hash"]))
-    same = own["_own_id"].eqNullSafe(kept["_id"]) & (own["_own_hash"] == kept["_hash"])
-    return own.join(kept, same, "left_semi").select(*docs.columns).unionByName(docs.where(~words))
+    own = docs.where(words).withColumn(name, _row_key())
+    return (own.join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
+            .unionByName(docs.where(~words)))
 
 
 def ngram_join_job(spark: SparkSession, root: str) -> DataFrame:

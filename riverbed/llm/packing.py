@@ -59,7 +59,7 @@ class WordEncoder:
     the signs after it.  So texts are cut there, and each part is encoded once and looked
     up when it comes again; at most about ``most_cached`` parts are kept."""
 
-    def __init__(self, vocabulary: str, most_cached: int = 400_000):
+    def __init__(self, vocabulary: str, most_cached: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)

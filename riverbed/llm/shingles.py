@@ -14,7 +14,7 @@ import numpy as np
 
 _BASE = np.uint64(0x9E6C63D0876A9A47)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:

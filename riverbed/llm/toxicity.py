@@ -53,7 +53,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 class WindowDistance:
     """Bytes that the toxic dictionary saves on a window, with the latest results kept."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes, most_cached: int = 400_000):
+    def __init__(self, ordinary: bytes, toxic: bytes, most_cached: int = 250_000):
         self.ordinary, self.toxic = _compressor(ordinary), _compressor(toxic)
         self.most_cached, self.known = most_cached, {}
 
