@@ -5,10 +5,13 @@ Jaccard similarity reaches a percentage.  The join is exact and returns classes
 documents, so groups of copies are never expanded into pairs:
 
 1. Equal sets share one entry.
-2. The index.  In a global order of shingles, each set is cut at fixed positions into one
-   block more than linked sets can differ in shingles; linked sets of similar length agree
-   in a whole block.  A block is an index key, so lists of other blocks are skipped unread.
-   Sets that share a key, directly or through others, form a candidate cluster.
+2. The index.  In a global order of shingles, each set is cut at fixed positions into more
+   blocks than linked sets can differ in shingles, so linked sets of similar length agree in
+   some whole blocks.  A block is an index key, so lists of other blocks are skipped unread.
+   Linked sets agree in a few blocks more than needed; each set passes over as many of its
+   keys, those with the longest lists, and still keeps one in common with all it links to.
+   So a passage that many documents quote joins none of them.  Sets that share a key that
+   is left, directly or through others, form a candidate cluster.
 3. The join.  A task gets whole clusters (of very large ones, every two chunks).  Shingles
    are ordered by how many of its sets have them; a set whose first positions hold only
    shingles of its own cannot link and is skipped.  For each other set, the overlaps with
@@ -28,7 +31,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.arrow_rows import map_slices, unused_name
@@ -37,7 +40,8 @@ from riverbed.operators.graph import connected_components
 from riverbed.session import reliable_checkpoint
 from riverbed.sources.tables import read_table
 
-SET_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, keys array<bigint>"
+SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, keys array<bigint>, "
+              "spare array<bigint>")
 
 #: Ratio of the longest to the shortest set of a length class.
 _CLASS_RATIO = 1.4
@@ -64,28 +68,33 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a sorted shingle set: two linked sets have one in common.
+def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Index keys of a sorted shingle set, and how many of them it may pass over.
 
     A set has keys for its own length class, and for the class below if a linked set may
-    lie there.  Two blocks more than needed are cut, so that one empty block can be passed
-    over; sets with more empty blocks have keys for them too."""
-    size, keys = len(shingles), []
+    lie there.  The lowest bit of a key tells the two apart, and is the position of the
+    class's number of spare keys.  Two linked sets have more keys of one class in common than
+    either has spare ones.  Empty blocks are passed over first, and have keys only in sets
+    with more of them than may be passed over."""
+    size, keys, left = len(shingles), [], [0, 0]
     own = int(np.searchsorted(_BOUNDS, size, side="right")) - 1
     for level in {own, max(own - 1, 0)}:
         longest = int(_BOUNDS[level + 1]) - 1
         if level < own and size * percent > 100 * longest:
             continue
         differ = _most_different(longest, percent)
-        blocks = differ + (2 if differ > 5 else 1)
+        spare = -(-differ // 4) if differ > 5 else 0
+        blocks = differ + 1 + spare
         at = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(at, prepend=np.uint64(blocks)))
         salt = lambda b: mix(b + np.uint64(level << 40))
-        keys.append(mix(np.add.reduceat(mix(shingles), first) + salt(at[first])))
+        found = [mix(np.add.reduceat(mix(shingles), first) + salt(at[first]))]
         empty = blocks - len(first)
-        if empty > (1 if differ > 5 else 0):
-            keys.append(salt(np.setdiff1d(np.arange(blocks, dtype=np.uint64), at[first])))
-    return np.concatenate(keys).view(np.int64)
+        if empty > spare:
+            found.append(salt(np.setdiff1d(np.arange(blocks, dtype=np.uint64), at[first])))
+        keys += [k & ~np.uint64(1) | np.uint64(level % 2) for k in found]
+        left[level % 2] = max(0, spare - empty)
+    return np.concatenate(keys).view(np.int64), left
 
 
 def shingle_index(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -93,9 +102,10 @@ def shingle_index(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def start():
         def index(batch):
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
+            keys = [block_keys(s, percent) if len(s) else ([], []) for s in sets]
             return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
                     "n_shingles": list(map(len, sets)), "set_id": [set_id(s) if len(s) else None for s in sets],
-                    "keys": [block_keys(s, percent) if len(s) else [] for s in sets]}
+                    "keys": [k for k, _ in keys], "spare": [spare for _, spare in keys]}
         return index
 
     return map_slices(_keyed(docs), start, SET_SCHEMA)
@@ -148,11 +158,21 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarr
 
 
 def _clusters(sets: DataFrame) -> DataFrame:
-    """``(set_id, cluster)`` of the sets that share an index key with another set."""
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    heads = (keys.groupBy("key").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
-             .where("head < last").select("key", "head"))
-    edges = keys.join(heads, "key").where("set_id <> head").select("set_id", "head").distinct()
+    """``(set_id, cluster)`` of the sets that share an index key with another set, those
+    passed over left out."""
+    level = F.col("key").bitwiseAND(F.lit(1)).cast("int")
+    keys = (sets.select("set_id", "spare", F.explode("keys").alias("key"))
+            .select("set_id", "key", F.get("spare", level).cast("int").alias("spare")))
+    heads = (keys.groupBy("key").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"),
+                                     F.count("*").alias("length"))
+             .where("head < last").drop("last"))
+    # Copies of a set bring the same keys; one of each stays, where the join left them.
+    shared = (keys.join(heads, "key").groupBy("key", "set_id")
+              .agg(F.first("spare").alias("spare"), F.first("head").alias("head"), F.first("length").alias("length"))
+              .select("set_id", level.alias("level"), "spare", "head", "length"))
+    longest = Window.partitionBy("set_id", "level").orderBy(F.desc("length"), "head")
+    edges = (shared.withColumn("_place", F.count("*").over(longest))  # of the last among equals
+             .where("_place > spare AND set_id <> head").select("set_id", "head").distinct())
     return connected_components(edges, "set_id", "head").select(
         F.col("node").alias("set_id"), F.col("component").alias("cluster"))
 
@@ -213,7 +233,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
         "set_id", "_least", F.coalesce("head", "set_id").alias("class_id"))
     ids = classes.groupBy("class_id").agg(F.min("_least").alias("component_id"))
     classes = reliable_checkpoint(classes.join(ids, "class_id").select("set_id", "class_id", "component_id"))
-    return rows.drop("keys").join(classes, "set_id", "left").select(
+    return rows.drop("keys", "spare").join(classes, "set_id", "left").select(
         "doc_id", "row_key", "n_shingles", "class_id",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
