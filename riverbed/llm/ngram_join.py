@@ -163,9 +163,8 @@ def _clusters(sets: DataFrame) -> DataFrame:
     level = F.col("key").bitwiseAND(F.lit(1)).cast("int")
     keys = (sets.select("set_id", "spare", F.explode("keys").alias("key"))
             .select("set_id", "key", F.get("spare", level).cast("int").alias("spare")))
-    heads = (keys.groupBy("key").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"),
-                                     F.count("*").alias("length"))
-             .where("head < last").drop("last"))
+    heads = (keys.groupBy("key").agg(F.min("set_id").alias("head"), F.count("*").alias("length"))
+             .where("length > 1"))
     # Copies of a set bring the same keys; one of each stays, where the join left them.
     shared = (keys.join(heads, "key").groupBy("key", "set_id")
               .agg(F.first("spare").alias("spare"), F.first("head").alias("head"), F.first("length").alias("length"))
@@ -198,12 +197,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
 
     ``class_id`` is shared by linked documents and NULL for those without shingles;
     ``component_id`` is the class's smallest ``doc_id``."""
-    rows = reliable_checkpoint(shingle_index(docs, width, percent))
+    index = shingle_index(docs, width, percent)
+    # Keys take more room than the texts they come from, so they are made again, not stored.
+    rows = reliable_checkpoint(index.drop("keys", "spare"))
     sets = rows.where("set_id IS NOT NULL")
     first = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("_first"),
                                        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("_least"))
     first = reliable_checkpoint(first)
-    members = _tasks(first.join(_clusters(sets), "set_id"), task_shingles).select(
+    members = _tasks(first.join(_clusters(index.where("set_id IS NOT NULL")), "set_id"), task_shingles).select(
         "set_id", "task", "whole", F.col("_first.row_key").alias("row_key"))
     texts = _keyed(docs).join(members, "row_key").dropDuplicates(["row_key"])
 
@@ -233,7 +234,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
         "set_id", "_least", F.coalesce("head", "set_id").alias("class_id"))
     ids = classes.groupBy("class_id").agg(F.min("_least").alias("component_id"))
     classes = reliable_checkpoint(classes.join(ids, "class_id").select("set_id", "class_id", "component_id"))
-    return rows.drop("keys", "spare").join(classes, "set_id", "left").select(
+    return rows.join(classes, "set_id", "left").select(
         "doc_id", "row_key", "n_shingles", "class_id",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
