@@ -12,7 +12,8 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ["star", "reports", "approx", "lake", "keyed", "pipelines", "quality", "model"]
+PLAN_MODULES = ["star", "reports", "approx", "lake", "keyed", "pipelines", "quality", "model",
+                "research"]
 
 
 def jobs() -> dict:

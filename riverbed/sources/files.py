@@ -36,12 +36,21 @@ def relative_file_path(root: str) -> Column:
         F.raise_error(F.concat(path, F.lit(f" is not below {prefix}"))))
 
 
-def json_scan_recursive(spark: SparkSession, paths, schema: StructType | None = None) -> DataFrame:
-    """JSON Lines from nested folders; the schema is inferred when not given."""
-    r = spark.read.option("recursiveFileLookup", "true").option("multiLine", "false")
+def json_scan_recursive(spark: SparkSession, paths, schema: StructType | None = None,
+                        expected: StructType | None = None) -> DataFrame:
+    """JSON Lines from nested folders; the schema is inferred when not given.
+
+    An inferred schema lacks keys that no object has.  With ``expected`` the result has
+    exactly its columns, in order, and those keys give NULL.  Blank lines and empty files
+    give no rows; a malformed line fails the scan."""
+    r = spark.read.option("recursiveFileLookup", "true").option("mode", "FAILFAST")
     if schema is not None:
         r = r.schema(schema)
-    return r.json(paths)
+    found = r.json(paths)
+    if expected is None:
+        return found
+    return found.select(*[(F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None))
+                          .cast(f.dataType).alias(f.name) for f in expected.fields])
 
 
 def discover_json_keys(spark: SparkSession, path: str, columns: list[str]) -> list[str]:

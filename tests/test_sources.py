@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from riverbed import schemas
 from riverbed.session import work_dir
-from riverbed.sources.files import (csv_dir_scan, json_load_declared, json_load_paths,
+from riverbed.sources.files import (csv_dir_scan, json_load_declared, json_load_paths, json_scan_recursive,
                                     prefix_scan_json)
 from riverbed.sources.sinks import write_csv_quote_all, write_json_zone
 from riverbed.sources.catalog import use_namespace
@@ -169,3 +169,18 @@ def test_new_partitions_of_a_zone_are_visible(spark):
         write_json_zone(df, "zone_parts_db.t", f"{root}/t", partition_by=["day"])
     assert spark.table("zone_parts_db.t").count() == 2
     spark.sql("USE default")
+
+
+def test_nested_json_scan_infers_and_fills(spark, tmp_path):
+    # Made-up records at two depths, with a blank line and an empty file.
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "one.json").write_text('{"userName": " É ", "phone": "0123"}\n\n{"userName": "b", "at": 5}\n')
+    (tmp_path / "a" / "b" / "two.json").write_text('{"userName": "c", "phone": "7"}\n')
+    (tmp_path / "a" / "empty.json").write_text("")
+    expected = StructType.fromDDL("userName string, phone string, at bigint, gone bigint")
+    got = json_scan_recursive(spark, str(tmp_path), expected=expected)
+    assert got.columns == ["userName", "phone", "at", "gone"]
+    assert sorted(map(tuple, got.collect())) == [(" É ", "0123", None, None), ("b", None, 5, None), ("c", "7", None, None)]
+    (tmp_path / "bad.json").write_text('{"userName": \n')
+    with pytest.raises(Exception):
+        json_scan_recursive(spark, str(tmp_path), expected=expected).collect()
