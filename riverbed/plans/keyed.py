@@ -206,10 +206,18 @@ def lookup_song_listeners(listeners: DataFrame, title: str) -> DataFrame:
             .select("userId", "first_name", "last_name").orderBy("userId"))
 
 
+LOOKUPS = {"songs_by_session_id": lookup_session_item,
+           "songs_by_user_id": lookup_user_session,
+           "songs_by_song_title": lookup_song_listeners}
+
+
 def build_keyed_tables(spark: SparkSession, lines: DataFrame, work_root: str, namespace: str,
-                       drop_at_end: bool = False) -> DataFrame:
+                       drop_at_end: bool = False, questions: dict[str, tuple] | None = None) -> DataFrame:
     """The keyed pipeline: namespace, consolidated quoted CSV, typing with a
-    quarantine, three keyed tables; returns each output's row count."""
+    quarantine, three keyed tables; returns each output's row count.
+
+    ``questions`` gives the lookup values for each table to be asked; the answers
+    are stored as Parquet in ``<work_root>/answers/<table>``, which must not exist."""
     root = work_root.rstrip("/")
     use_namespace(spark, namespace, f"{root}/_catalog")
     consolidated_path = f"{root}/event_datafile"
@@ -222,6 +230,8 @@ def build_keyed_tables(spark: SparkSession, lines: DataFrame, work_root: str, na
     tables = keyed_tables(spark, root, namespace)
     for name, table in tables.items():
         counts.append((name, table.upsert(ROW_BUILDERS[name](typed))))
+    for name, values in (questions or {}).items():
+        LOOKUPS[name](VIEWS[name](dict(counts)[name]), *values).write.parquet(f"{root}/answers/{name}")
     out = None
     for name, df in counts:
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output_name"),
@@ -283,6 +293,9 @@ def listeners_by_song_job(spark: SparkSession, root: str) -> DataFrame:
 LOOKUP_SESSION, LOOKUP_ITEM = 101, 2
 LOOKUP_USER, LOOKUP_USER_SESSION = 126, 184
 LOOKUP_TITLE = "Zeshiqui Xoto Ba Bel"
+LOOKUP_QUESTIONS = {"songs_by_session_id": (LOOKUP_SESSION, LOOKUP_ITEM),
+                    "songs_by_user_id": (LOOKUP_USER, LOOKUP_USER_SESSION),
+                    "songs_by_song_title": (LOOKUP_TITLE,)}
 
 
 def lookup_session_item_job(spark: SparkSession, root: str) -> DataFrame:
@@ -305,4 +318,4 @@ def keyed_tables_build_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole keyed pipeline; row counts of its four outputs."""
     db = f"keyed_{uuid.uuid4().hex[:10]}"
     return build_keyed_tables(spark, read_table(spark, root, "event_csv_lines"),
-                              work_dir(spark, "keyed_build"), db, drop_at_end=True)
+                              work_dir(spark, "keyed_build"), db, drop_at_end=True, questions=LOOKUP_QUESTIONS)

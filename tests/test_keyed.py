@@ -99,3 +99,19 @@ def test_upserts_keep_all_keys_when_the_partition_count_changes(spark):
         assert stored.groupBy("k").count().agg(F.sum("count")).first()[0] == 600
         assert all(stored.where(F.col("k") == k).count() == len(range(k, 600, 97)) for k in (0, 5, 96))
     spark.sql("USE default")
+
+
+def test_keyed_build_answers_lookups_before_its_tables_go(spark):
+    # Made-up plays.
+    play = dict(src_file="a.csv", artist="A", song="s", length="1.5", sessionId="5", firstName="F", lastName="L")
+    lines = _lines(spark, [play | dict(itemInSession="1", userId="3"), play | dict(itemInSession="0", userId="3"),
+                           play | dict(itemInSession="2", userId="4", song="other")])
+    wd = work_dir(spark, "keyed_answers")
+    keyed.build_keyed_tables(spark, lines, wd, "keyed_answer_test", drop_at_end=True, questions={
+        "songs_by_session_id": (5, 2), "songs_by_user_id": (3, 5), "songs_by_song_title": ("s",)})
+    answer = lambda name: [tuple(r) for r in spark.read.parquet(f"{wd}/answers/{name}").collect()]
+    assert answer("songs_by_session_id") == [("A", "other", 1.5)]
+    assert sorted(answer("songs_by_user_id")) == [(0, "A", "s", "F", "L"), (1, "A", "s", "F", "L")]
+    assert answer("songs_by_song_title") == [(3, "F", "L")]
+    assert not spark.catalog.tableExists("keyed_answer_test.songs_by_user_id")
+    spark.sql("USE default")
