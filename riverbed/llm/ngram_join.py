@@ -232,7 +232,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     heads = links.where("whole").select("set_id", "head").unionByName(split)
     classes = first.join(heads, "set_id", "left").select(
         "set_id", "_least", F.coalesce("head", "set_id").alias("class_id"))
-    ids = classes.groupBy("class_id").agg(F.min("_least").alias("component_id"))
+    # Stored before the join, so that a class of very many sets can be split there.
+    ids = reliable_checkpoint(classes.groupBy("class_id").agg(F.min("_least").alias("component_id")))
     classes = reliable_checkpoint(classes.join(ids, "class_id").select("set_id", "class_id", "component_id"))
     return rows.join(classes, "set_id", "left").select(
         "doc_id", "row_key", "n_shingles", "class_id",
