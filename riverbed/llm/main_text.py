@@ -4,7 +4,8 @@ A page is read as a sequence of tags and words.  Words score positive where word
 belong to the article and negative where they do not, tags score negative, and a linear
 scan finds the contiguous region with the highest sum.  Its words, without those of parts
 that are never article text (menus, forms, comments of readers and the like), are the main
-text, one line for each block element.
+text, one line for each block element.  Such a part costs no more than a tag where it
+interrupts an article, however long it is, so text on both sides of it is kept.
 
 The weights are log odds learned from labelled pages: pages that mark their article with an
 ``article`` or ``main`` element.  A word is known by the kind of part that it lies in and by
@@ -56,19 +57,49 @@ _OUTSIDE_NAMES = re.compile(
     r"respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|toolbar|widget)"
     r"(?=$|[\s_-])", re.IGNORECASE)
 
-_OUT, _ARTICLE, _OTHER = "outside", "article", "other"
+_OUT, _INSET, _ARTICLE, _OTHER = "outside", "inset", "article", "other"
+#: Elements whose direct text and paragraphs belong together.
+_CONTAINERS = frozenset("article div main section".split())
 
 
-def page_items(page: str) -> Iterator[tuple[str, str, str, str]]:
+def page_items(page: str) -> list[tuple[str, str, str, str]]:
     """``(kind, part, block, text)`` in page order: ``tag`` items with the tag's name as
     text, and ``text`` items with decoded text.  ``part`` is ``article`` or ``outside``
-    inside such an element, else ``other``; ``block`` names the last block element."""
-    stack: list[tuple[str, str]] = []
+    inside such an element, else ``other``, and ``inset`` in an outside part that interrupts
+    an article or the text of one container; ``block`` names the last block element."""
+    items, containers = [], []
+    for *item, container in _placed_items(page):
+        items.append(tuple(item))
+        containers.append(container)
+    last = {c: i for i, (item, c) in enumerate(zip(items, containers)) if _is_running_text(item)}
+    begun = set()
+    for i, (item, container) in enumerate(zip(items, containers)):
+        if _is_running_text(item):
+            begun.add(container)
+        elif item[1] == _OUT and container in begun and i < last[container]:
+            items[i] = (item[0], _INSET, *item[2:])
+    return items
+
+
+def _is_running_text(item: tuple[str, str, str, str]) -> bool:
+    """Whether these are words that count for an article on a page without marks."""
+    kind, part, block, text = item
+    if kind != "text" or part != _OTHER or text.isspace():
+        return False
+    inside, outside = _PRIOR.get((part, block)) or _PRIOR[part, None]
+    return inside > outside
+
+
+def _placed_items(page: str) -> Iterator[tuple[str, str, str, str, int]]:
+    """Items with the number of the container that they, or the outside part around them,
+    lie in."""
+    stack: list[tuple[str, str, int]] = []
+    container = opened = 0
     part, block = _OTHER, "body"
     for token in _TOKENS.finditer(page):
         text, name = token["text"], token["name"]
         if text is not None:
-            yield "text", part, block, html.unescape(text)
+            yield "text", part, block, html.unescape(text), container
             continue
         if not name:
             continue
@@ -77,19 +108,22 @@ def page_items(page: str) -> Iterator[tuple[str, str, str, str]]:
             if token["close"]:
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == name:
-                        part = stack[depth][1]
+                        _, part, container = stack[depth]
                         del stack[depth:]
                         break
             elif not token["more"].endswith("/"):
-                stack.append((name, part))
+                stack.append((name, part, container))
                 named = " ".join("".join(m) for m in _NAMES.findall(token["more"]))
                 if name in ("article", "main"):
                     part = _ARTICLE if part == _OTHER else part
                 elif _OUTSIDE_NAMES.search(named) or name in _OUTSIDE and (name, part) != ("header", _ARTICLE):
-                    part = _OUT
+                    part = _INSET if part in (_ARTICLE, _INSET) else _OUT
+                if name in _CONTAINERS and part not in (_OUT, _INSET):
+                    opened += 1
+                    container = opened
         if name in _BLOCKS:
             block = "" if token["close"] else name
-        yield "tag", part, block, name
+        yield "tag", part, block, name, container
 
 
 #: Pages' conventions as counts of words (inside, outside) of the article.
@@ -115,9 +149,11 @@ def learn_weights(pages: Iterable[str]) -> RegionWeights:
     """Weights from pages with an ``article`` or ``main`` element; others are passed over."""
     inside, outside, tags, words = Counter(), Counter(), 0, 0
     for page in pages:
-        items = list(page_items(page))
+        items = page_items(page)
         marked = [i for i, item in enumerate(items) if item[1] == _ARTICLE]
         for i, (kind, part, block, text) in enumerate(items if marked else ()):
+            if part == _INSET:
+                continue
             within = marked[0] <= i <= marked[-1]
             if kind == "tag":
                 tags += within
@@ -130,11 +166,14 @@ def learn_weights(pages: Iterable[str]) -> RegionWeights:
 
 def main_text(page: str, weights: RegionWeights) -> str:
     """The text of the page's highest-scoring region, one line for each block."""
-    items = list(page_items(page))
+    items = page_items(page)
     cache: dict[tuple[str, str], float] = {}
     best = total = 0.0
     first, region = 0, (0, 0)
     for i, (kind, part, block, text) in enumerate(items):
+        if part == _INSET:
+            # The part's end tag has the part around it and so bears the cost.
+            continue
         if kind == "tag":
             total += weights.tag
         elif n := len(text.split()):
@@ -148,7 +187,7 @@ def main_text(page: str, weights: RegionWeights) -> str:
     lines, line = [], []
     for kind, part, _, text in items[region[0]:region[1]]:
         if kind == "text":
-            if part != _OUT:
+            if part not in (_OUT, _INSET):
                 line.append(text)
         elif text in _BLOCKS:
             lines.append(line)
