@@ -9,8 +9,9 @@ interrupts an article, however long it is, so text on both sides of it is kept.
 
 The weights are log odds learned from labelled pages: pages that mark their article with an
 ``article`` or ``main`` element.  A word is known by the kind of part that it lies in and by
-the last block element before it.  Prior counts stand for conventions of page markup, so
-that unmarked pages and unseen parts have sensible weights.
+the last block element before it.  Prior counts stand for conventions of page markup and
+give unseen parts sensible weights.  Unmarked pages are read by these conventions alone: what
+lies beside a marked article says nothing about the same elements of a page without one.
 
 Defined results: a NULL or empty page, and one without positive words, has an empty text;
 unclosed elements end with the element around them; repeated rows are extracted each; pages
@@ -139,10 +140,13 @@ class RegionWeights:
         self.inside, self.outside = inside or Counter(), outside or Counter()
         self.tag = -max(0.05, min(1.0, tags_per_word))
 
-    def word(self, part: str, block: str) -> float:
-        prior = _PRIOR.get((part, block)) or _PRIOR[part, None]
-        key = (part, block)
-        return math.log((self.inside[key] + prior[0]) / (self.outside[key] + prior[1]))
+    def word(self, part: str, block: str, marked: bool = True) -> float:
+        """The score of a word on a page that marks its article, or on one that does not."""
+        inside, outside = _PRIOR.get((part, block)) or _PRIOR[part, None]
+        if marked:
+            inside += self.inside[part, block]
+            outside += self.outside[part, block]
+        return math.log(inside / outside)
 
 
 def learn_weights(pages: Iterable[str]) -> RegionWeights:
@@ -167,6 +171,7 @@ def learn_weights(pages: Iterable[str]) -> RegionWeights:
 def main_text(page: str, weights: RegionWeights) -> str:
     """The text of the page's highest-scoring region, one line for each block."""
     items = page_items(page)
+    marked = any(item[1] == _ARTICLE for item in items)
     cache: dict[tuple[str, str], float] = {}
     best = total = 0.0
     first, region = 0, (0, 0)
@@ -178,7 +183,7 @@ def main_text(page: str, weights: RegionWeights) -> str:
             total += weights.tag
         elif n := len(text.split()):
             if (part, block) not in cache:
-                cache[part, block] = weights.word(part, block)
+                cache[part, block] = weights.word(part, block, marked)
             total += n * cache[part, block]
         if total <= 0:
             total, first = 0.0, i + 1
