@@ -50,12 +50,15 @@ _PARTS = frozenset("""article aside blockquote button details dialog div dl fiel
     main menu nav ol section table ul""".split())
 #: Parts that are never article text, by element.
 _OUTSIDE = frozenset("aside button dialog footer form header menu nav".split())
-#: The same by words of their class, id, role or label.
+#: The same by words of their class, id, role or label.  A banner is one by its full name; names
+#: that only end so, like names of headers, count as the header element does.
+_NAME_START = r"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:[^\s_-]+[_-])*"
+_HEADER_NAMES = re.compile(_NAME_START + r"(?:banner|header|masthead)(?=$|[\s_-])", re.IGNORECASE)
 _OUTSIDE_NAMES = re.compile(
-    r"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:[^\s_-]+[_-])*(?:ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|"
-    r"cookies?|copyright|disclaimer|discussion|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|"
+    _NAME_START + r"(?:ads?|advert\w*|(?<![_-])banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|"
+    r"cookies?|copyright|disclaimer|discussion|disqus|footer|gdpr|login|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|notification|pager|pagination|popup|promo\w*|recommend\w*|related|replies|"
-    r"respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|toolbar|widget)"
+    r"respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|toolbar)"
     r"(?=$|[\s_-])", re.IGNORECASE)
 
 _OUT, _INSET, _ARTICLE, _OTHER = "outside", "inset", "article", "other"
@@ -117,7 +120,8 @@ def _placed_items(page: str) -> Iterator[tuple[str, str, str, str, int]]:
                 named = " ".join("".join(m) for m in _NAMES.findall(token["more"]))
                 if name in ("article", "main"):
                     part = _ARTICLE if part == _OTHER else part
-                elif _OUTSIDE_NAMES.search(named) or name in _OUTSIDE and (name, part) != ("header", _ARTICLE):
+                elif (_OUTSIDE_NAMES.search(named) or name in _OUTSIDE and name != "header"
+                      or part != _ARTICLE and (name == "header" or _HEADER_NAMES.search(named))):
                     part = _INSET if part in (_ARTICLE, _INSET) else _OUT
                 if name in _CONTAINERS and part not in (_OUT, _INSET):
                     opened += 1
