@@ -1,8 +1,10 @@
 """Document fingerprints from spot signatures (Theobald, Siddharth and Paepcke, 2008).
 
 Common words are anchors spread evenly through running text; the chain of content words
-after an anchor is a signature.  Navigation lines and lists have few anchors and so hardly
-count.  A document's fingerprint is its set of signatures, each as a 32-bit number, and the
+after an anchor is a signature.  Where content words go on beyond the chain, as in lists, tables,
+code and other languages, the rest is cut before words chosen by their hash, and every piece is
+a signature too.  So all content words count, and an edit changes only the signatures around it.
+A document's fingerprint is its set of signatures, each as a 32-bit number, and the
 likeness of two fingerprints is their Jaccard similarity.  Everything is column expressions,
 so the work stays in Spark's own operators.
 
@@ -33,19 +35,39 @@ ANCHORS = """a al als an and are as au auch auf aus avec bei by ce como con dans
     the this to un und una une uno von war was were which with y you zu zum zur à""".split()
 
 _LETTER = r"[\p{L}\p{N}]"
+#: One in so many words begins a new piece of a long run of content words.
+_PIECE_WORDS = 8
 
 
-def _signature_pattern(anchors: list[str], chain: int) -> str:
-    """An anchor (or the text's start) with up to ``chain`` content words after it."""
+def _signature_patterns(anchors: list[str], chain: int) -> tuple[str, str]:
+    """An anchor (or the text's start) with up to ``chain`` content words after it, and, as
+    group 1, the content words that follow a full chain."""
     anchor = rf"(?:{'|'.join(sorted(anchors))})(?!{_LETTER})"
     content = rf"[^\p{{L}}\p{{N}}]*+(?!{anchor}){_LETTER}++"
-    return rf"(?:^|(?<!{_LETTER}){anchor})(?:{content}){{1,{chain}}}+"
+    start = rf"(?:^|(?<!{_LETTER}){anchor})"
+    return rf"{start}(?:{content}){{1,{chain}}}+", rf"{start}(?:{content}){{{chain}}}+((?:{content})++)"
+
+
+def _number(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(2**32))
+
+
+def _pieces(runs: Column) -> Column:
+    """Numbers of the pieces of runs of words, cut before words chosen by their hash."""
+    words = F.transform(runs, lambda run: F.regexp_extract_all(run, F.lit(rf"{_LETTER}++"), F.lit(0)))
+    begins = lambda w: F.filter(F.sequence(F.lit(1), F.size(w)), lambda i: (i == 1) | (
+        F.pmod(F.xxhash64(F.get(w, i - 1)), F.lit(_PIECE_WORDS)) == 0))
+    cut = F.transform(words, lambda w: F.struct(w.alias("words"), begins(w).alias("at")))
+    return F.flatten(F.transform(cut, lambda c: F.transform(c["at"], lambda i, k: _number(
+        F.slice(c["words"], i, F.coalesce(F.get(c["at"], k + 1), F.size(c["words"]) + 1) - i)))))
 
 
 def signatures(text: Column, anchors: list[str] | None = None, chain: int = 3) -> Column:
     """The sorted distinct signatures of a text as 32-bit numbers."""
-    spots = F.regexp_extract_all(F.lower(text), F.lit(_signature_pattern(anchors or ANCHORS, chain)), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.pmod(F.xxhash64(s), F.lit(2**32)))))
+    near, beyond = _signature_patterns(anchors or ANCHORS, chain)
+    spots = F.transform(F.regexp_extract_all(F.lower(text), F.lit(near), F.lit(0)), _number)
+    rest = _pieces(F.regexp_extract_all(F.lower(text), F.lit(beyond), F.lit(1)))
+    return F.array_sort(F.array_distinct(F.concat(spots, rest)))
 
 
 def fingerprint(spots: Column) -> Column:
