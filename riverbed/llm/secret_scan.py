@@ -50,8 +50,11 @@ BASE_RULES = (
 
 #: Published credential formats that the base rules do not cover.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]*"
-                              r"(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?"),
+    # Up to the matching end line, whatever header lines or escaped line breaks lie between;
+    # of a key that is cut off, its header lines and what can be its text.
+    SecretRule("private_key", r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?)-----"
+                              r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1-----"
+                              r"|(?:(?:\s|\\+[nr])*+[A-Za-z-]+:\x20[^\n\\]*+)*+(?:[A-Za-z0-9+/=\s]|\\+[nr])*+)"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
