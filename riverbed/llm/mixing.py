@@ -33,7 +33,9 @@ from riverbed.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-UNIT_SCHEMA = ("doc_id bigint, text_hash bigint, source string, size bigint, source_size bigint, "
+#: Without NULL numbers, which pandas would turn into doubles together with all others of their
+#: column: a NULL ``doc_id`` is 0 with ``no_id`` set.
+UNIT_SCHEMA = ("no_id boolean, doc_id bigint, text_hash bigint, source string, size bigint, source_size bigint, "
                "target double, bucket bigint, copies bigint, rest double")
 
 
@@ -114,7 +116,7 @@ def _settle(sizes: np.ndarray, before: np.ndarray, rest: np.ndarray, held: int)
 
 def _round_buckets(units: DataFrame, level: int, seed: int) -> DataFrame:
     def round_bucket(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "text_hash", "size"], kind="stable", ignore_index=True)
+        group = group.sort_values(["no_id", "doc_id", "text_hash", "size"], kind="stable", ignore_index=True)
         state = [seed, level, int(group["bucket"][0]) + 1, int(group["text_hash"].iloc[0]) & (2**63 - 1)]
         rest = _pivot(group["size"].to_numpy(), group["rest"].to_numpy(),
                       np.random.default_rng(state), bool(group["bucket"][0] < 0))
@@ -141,7 +143,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     spread = F.when(buckets > 1, F.pmod(F.xxhash64("doc_id", "text_hash"), buckets)).otherwise(F.lit(-1))
     units = (units.join(targets, units["source"].eqNullSafe(targets["source"])).drop(targets["source"])
              .withColumn("copies", F.floor(expected)).withColumn("rest", expected - F.col("copies"))
-             .withColumn("bucket", spread.cast("long")))
+             .withColumn("bucket", spread.cast("long"))
+             .withColumns({"no_id": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))}))
     most_buckets = -(-(targets.agg(F.max("rows")).first()[0] or 0) // bucket_rows)
     columns = UNIT_SCHEMA.replace(",", "").split()[::2]
     done, level = [], 0
@@ -157,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.drop("bucket", "rest")
+    return out.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id", "bucket", "rest")
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
