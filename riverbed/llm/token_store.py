@@ -41,51 +41,61 @@ _ARROW = pa.schema([(c, pa.int64()) for c in ("part", "shard", "tokens_before",
                    + [(c, pa.list_(pa.binary())) for c in ("chunks", "more", "ranks")])
 
 
-class ByteEncoder:
-    """Token ids of texts by a byte-level vocabulary, as little-endian unsigned 32-bit bytes.
+class _Parts(dict):
+    """The ids of parts of texts, encoded when first asked for."""
 
-    Such vocabularies never join what white space parts: a blank belongs to the word behind
-    it.  Texts are cut there, and each part is encoded once and looked up when it comes
-    again; at most about ``most_cached`` parts are kept."""
+    #: A word and the signs behind it, which no token joins.
+    WORD_AND_SIGNS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
-    #: What a text must not have to be cut at every blank and line break.
-    UNEVEN = re.compile(r"\s\s|[^\S \n]|\0")
-    #: Where any text may be cut: before a single blank or line break.
-    CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-
-    def __init__(self, vocabulary: str, most_cached: int = 500_000):
+    def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.model = self.tokenizer.model
         # Printable Latin-1 stands for itself, other bytes for the characters from 256 on.
         own = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = [b for b in range(256) if b not in own]
         self.signs = {b: chr(b) if b in own else chr(256 + rest.index(b)) for b in range(256)}
-        self.most_cached = most_cached
-        self.known: dict[bytes, bytes] = {}
 
-    def _part(self, part: bytes) -> bytes:
+    def __missing__(self, part: bytes) -> bytes:
         text = part.decode()
         if text.removeprefix(" ").isalpha():  # a single word to the vocabulary
             ids = [t.id for t in self.model.tokenize(part.decode("latin-1").translate(self.signs))]
+            found = np.array(ids, "<u4").tobytes()
+        elif two := self.WORD_AND_SIGNS.fullmatch(text):
+            found = self[two[1].encode()] + self[two[2].encode()]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[part] = found
+        return found
+
+
+class ByteEncoder:
+    """Token ids of texts by a byte-level vocabulary, as little-endian unsigned 32-bit bytes.
+
+    Such vocabularies never join what white space parts: a blank belongs to the word behind
+    it.  Texts are cut there, and each part is encoded once and looked up when it comes
+    again; at most about ``most_cached`` parts are kept."""
+
+    #: White space but for blanks and line breaks, and the sign used here between parts.
+    OTHER_SPACE = re.compile("[\0\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+    #: Where any text may be cut: before a single blank or line break.
+    CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
+
+    def __init__(self, vocabulary: str, most_cached: int = 500_000):
+        self.known, self.most_cached = _Parts(vocabulary), most_cached
 
     def encode(self, text: str) -> bytes:
         """The ids of one text."""
         data = text.encode("utf-8", "replace")
-        if self.UNEVEN.search(text):
+        if any(run in data for run in (b"  ", b"\n\n", b" \n", b"\n ")) or self.OTHER_SPACE.search(text):
             parts = [p.encode() for p in self.CUT.split(data.decode())]
         else:
             parts = data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n\0").split(b"\0")
-        known = self.known
-        if len(known) > self.most_cached:
-            known.clear()
-        for part in set(parts).difference(known):
-            known[part] = self._part(part)
-        return b"".join(map(known.__getitem__, parts))
+        if len(self.known) > self.most_cached:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 @cache
