@@ -14,12 +14,15 @@ after the other; ``read`` always gives one state.  One writer at a time is assum
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from riverbed.session import reliable_checkpoint
 from riverbed.sources.catalog import use_namespace
 
 #: One row per part, and one without a part for every replaced folder still to be emptied.
@@ -51,7 +54,7 @@ class LastingTables:
         self.replaced: list[tuple[str, str]] = []
         self._load()
         self._changed: dict[str, dict[str, Part | None]] = {t: {} for t in layouts}
-        self._publish({t: set(p) for t, p in self.parts.items()})
+        self._publish()
 
     # The record of runs.
 
@@ -144,15 +147,17 @@ class LastingTables:
         self._changed[table][part] = Part(path, rows) if rows else None
         return self._files(table, [path] if rows else [])
 
-    def write_split(self, table: str, df: DataFrame, column: str, counts: dict[str, int] | None = None) -> DataFrame:
+    def write_split(self, table: str, df: DataFrame, column: str, counts: dict[str, int] | None = None,
+                    order: Sequence[str] = ()) -> DataFrame:
         """Write many parts anew in one job, from the rows whose ``column`` names each.
+        ``order`` sorts the rows of each file, so lookups by these columns skip most of it.
         ``counts`` may give the rows of each, which are counted from the written files
         otherwise.  Returns the written rows with their ``part``."""
         layout = self.layouts[table]
         path = f"{self.root}/{layout.folder}/split-{uuid.uuid4().hex[:8]}"
         # Rebalancing gathers a part's rows in few files, and splits a very large part.
         out = (df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields], F.col(column).alias("part"))
-               .hint("rebalance", "part").write.partitionBy("part").format(layout.format))
+               .hint("rebalance", "part").sortWithinPartitions("part", *order).write.partitionBy("part").format(layout.format))
         (out.option("compression", layout.compression) if layout.compression else out).save(path)
         fields = StructType([*layout.schema.fields, StructField("part", StringType())])
         written = self.spark.read.schema(fields).format(layout.format).load(path)
@@ -167,21 +172,68 @@ class LastingTables:
 
     # The catalog.
 
-    def _publish(self, changed: dict[str, set[str]]) -> None:
-        for table, names in changed.items():
-            layout, name = self.layouts[table], f"`{self.database}`.`{table}`"
+    def _publish(self, changed: dict[str, set[str]] | None = None) -> None:
+        """Bring the catalog tables up to date for the parts in ``changed``; without it, for
+        all parts of tables that miss the last run."""
+        for table, layout in self.layouts.items():
+            name, held = f"`{self.database}`.`{table}`", self.parts[table]
             if not self.spark.catalog.tableExists(name):
                 columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layout.schema.fields)
                 self.spark.sql(f"CREATE TABLE {name} ({columns}, part STRING) USING {layout.format} "
                                f"PARTITIONED BY (part) LOCATION '{self.root}/{layout.folder}'")
-            if not names:
+            if changed is None and self.spark.sql(f"SHOW TBLPROPERTIES {name} ('run')").first()[1] == str(self.last_run):
                 continue
-            known = {r[0].removeprefix("part=") for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-            held = self.parts[table]
-            added = [f"PARTITION (part='{p}') LOCATION '{held[p].path}'" for p in sorted(names - known) if p in held]
-            if added:
-                self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-            for p in sorted(names & known):
-                self.spark.sql(f"ALTER TABLE {name} PARTITION (part='{p}') SET LOCATION '{held[p].path}'" if p in held
-                               else f"ALTER TABLE {name} DROP PARTITION (part='{p}')")
-            self.spark.catalog.refreshTable(name)
+            if changed is None or changed[table]:
+                known = {r[0].removeprefix("part=") for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+                names = known | held.keys() if changed is None else changed[table]
+                added = [f"PARTITION (part='{p}') LOCATION '{held[p].path}'" for p in sorted(names - known) if p in held]
+                if added:
+                    self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+                for p in sorted(names & known):
+                    self.spark.sql(f"ALTER TABLE {name} PARTITION (part='{p}') SET LOCATION '{held[p].path}'"
+                                   if p in held else f"ALTER TABLE {name} DROP PARTITION (part='{p}')")
+                self.spark.catalog.refreshTable(name)
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('run' = '{self.last_run}')")
+
+
+class Changes(NamedTuple):
+    """Keys that a merge added, and stored ones whose shown columns it changed."""
+    inserted: int
+    updated: int
+
+
+def merge_by_key(tables: LastingTables, table: str, rows: DataFrame, partition_key: Sequence[str], key: Sequence[str],
+                 order: Sequence[str], shown: Sequence[str] | None = None, count_col: str | None = None,
+                 buckets: int = 32) -> Changes:
+    """Merge rows into a table with one row per ``key``; it takes effect with the next commit.
+
+    For each key the greatest row by ``order``, then by the other columns, stays, so the
+    order in which rows arrive does not matter.  ``count_col`` is added up instead.  A part
+    holds the keys with the same hash of ``partition_key``, a part of ``key``; only parts
+    with a new or changed row are read and written.  ``shown`` are the columns whose change
+    counts as an update, by default all."""
+    values = [f.name for f in tables.layouts[table].schema.fields if f.name not in key and f.name != count_col]
+    bucket = F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(*partition_key), F.lit(buckets)).cast("string"))
+    ranked = F.struct(*[F.col(c) for c in [*order, *(v for v in values if v not in order)]])
+    extra = [F.sum(count_col).alias(count_col)] if count_col else []
+    # Rows are merged among themselves first, so a hot key is a single row from here on.
+    new = reliable_checkpoint(rows.groupBy(*key).agg(F.max(ranked).alias("_new"), *extra)
+                              .select(*key, "_new.*", *([count_col] if count_col else [])))
+    touched = [r[0] for r in new.select(bucket).distinct().collect()]
+    both = (tables.read(table, touched).withColumn("_stored", F.lit(True))
+            .unionByName(new.withColumn("_stored", F.lit(False))))
+    merged = reliable_checkpoint(both.groupBy(*key).agg(
+        F.max(ranked).alias("_now"), F.max(F.when(F.col("_stored"), ranked)).alias("_before"), *extra)
+        .withColumn("_part", bucket))
+    added = F.col("_before").isNull()
+    differs = [~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")) for c in (values if shown is None else shown)]
+    seen = reduce(Column.__or__, differs, F.lit(False))
+    moved = added | ~F.col("_now").eqNullSafe(F.col("_before")) | F.lit(bool(count_col))
+    report = merged.groupBy("_part").agg(F.count_if(added), F.count_if(~added & seen), F.count_if(moved),
+                                         F.count(F.lit(1))).collect()
+    changed = {r[0]: r[4] for r in report if r[3]}
+    if changed:
+        out = merged.where(F.col("_part").isin(list(changed))).select(
+            *key, "_now.*", "_part", *([count_col] if count_col else []))
+        tables.write_split(table, out, "_part", changed, order=key)
+    return Changes(sum(r[1] for r in report), sum(r[2] for r in report))

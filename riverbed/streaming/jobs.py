@@ -4,15 +4,18 @@ progress in ``checkpoint``, so jobs can be stopped and restarted at will."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from riverbed import schemas
 from riverbed.plans import lake
 from riverbed.operators.filters import known_user
+from riverbed.operators.lasting import LastingTables, Layout, merge_by_key
 from riverbed.plans.reports import USER_ORDER, USER_STATE_COLUMNS, users_latest_view
-from riverbed.streaming.ingest import file_stream, filter_stream, ingest_files
-from riverbed.streaming.upsert import current_table, keyed_state, run_keyed_state
+from riverbed.streaming.ingest import file_stream, filter_stream, ingest_files, run_available
 from riverbed.streaming.windows import hourly_plays, run_windowed, user_sessions
 
 LOG_PATTERN = "log_data/*/*/*.json"
@@ -68,15 +71,31 @@ def trusted_device_stream(spark: SparkSession, landing: str, pattern: str, custo
     return spark.read.schema(out_schema).json(out_path)
 
 
+_LOG = {f.name: f for f in [*schemas.STAGING_EVENTS, StructField("src_file", StringType())]}
+CURRENT_USERS = {"users_latest": Layout(StructType([*[_LOG[c] for c in USER_STATE_COLUMNS],
+                                                    StructField("events", LongType())]), "users_latest")}
+
+
 def users_latest_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current-user table from the log stream: Spark's state store
-    holds each user's winning row (greatest by the user ordering, so late rows
-    never replace newer ones) and event count; each batch emits the users it
-    changed."""
+                        max_files_per_trigger: int | None = None, database: str | None = None,
+                        buckets: int = 32) -> DataFrame:
+    """Keep the current-user table from the log stream by merging each batch into it.
+
+    A user's stored row is the greatest by the user ordering, so late rows never replace
+    newer ones, and ``events`` counts all rows.  A batch rewrites only the parts that hold
+    its users.  The table remembers the last batch it took in, so one that is repeated after
+    a stop changes nothing; ``checkpoint`` and ``table_root`` belong together."""
+    own = f"users_{hashlib.md5(table_root.encode()).hexdigest()[:10]}"
+    tables = LastingTables(spark, table_root, database or own, CURRENT_USERS)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        if number > tables.last_batch:
+            rows = known_user(batch).select(*USER_STATE_COLUMNS, F.lit(1).cast("long").alias("events"))
+            merge_by_key(tables, "users_latest", rows, ["userId"], ["userId"], USER_ORDER, count_col="events",
+                         buckets=buckets)
+            tables.commit(number)
+
     stream = file_stream(spark, landing, LOG_PATTERN, schemas.STAGING_EVENTS,
                          max_files_per_trigger=max_files_per_trigger, file_column="src_file")
-    state = keyed_state(known_user(stream).select(*USER_STATE_COLUMNS), ["userId"], USER_ORDER,
-                        "events")
-    run_keyed_state(state, table_root, checkpoint)
-    return users_latest_view(current_table(spark, table_root, ["userId"]))
+    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
+    return users_latest_view(tables.read("users_latest"))
