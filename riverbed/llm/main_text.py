@@ -39,7 +39,7 @@ _TOKENS = re.compile(
     r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>|(?P<text>[^<]+|<)", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that begin a new line of text.
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
@@ -50,16 +50,19 @@ _PARTS = frozenset("""article aside blockquote button details dialog div dl fiel
     main menu nav ol section table ul""".split())
 #: Parts that are never article text, by element.
 _OUTSIDE = frozenset("aside button dialog footer form header menu nav".split())
-#: The same by words of their class, id, role or label.  A banner is one by its full name; names
+#: The same by words of their class, id or role.  A banner is one by its full name; names
 #: that only end so, like names of headers, count as the header element does.
 _NAME_START = r"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:[^\s_-]+[_-])*"
 _HEADER_NAMES = re.compile(_NAME_START + r"(?:banner|header|masthead)(?=$|[\s_-])", re.IGNORECASE)
-_OUTSIDE_NAMES = re.compile(
-    _NAME_START + r"(?:ads?|advert\w*|(?<![_-])banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|"
-    r"cookies?|copyright|disclaimer|discussion|disqus|footer|gdpr|login|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|notification|pager|pagination|popup|promo\w*|recommend\w*|related|replies|"
-    r"respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|toolbar)"
+_READER_NAMES = re.compile(_NAME_START + r"(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.IGNORECASE)
+_NOTICE_NAMES = re.compile(
+    _NAME_START + r"(?:ads?|advert\w*|(?<![_-])banner|breadcrumbs?|captcha|complementary|consent|contentinfo|"
+    r"cookies?|copyright|disclaimer|footer|gdpr|login|modal|newsletter|notices?|notification|pager|pagination|popup|"
+    r"promo\w*|recommend\w*|related|share|sharing|signup|skip|social|sponsor\w*|subscribe|subscription)"
     r"(?=$|[\s_-])", re.IGNORECASE)
+#: Names that also describe how a part is laid out, and elements that may hold a whole page.
+_LAYOUT_NAMES = re.compile(_NAME_START + r"(?:menu|nav|navbar|navigation|sidebar|toolbar)(?=$|[\s_-])", re.IGNORECASE)
+_WRAPPERS = frozenset("form header".split())
 
 _OUT, _INSET, _ARTICLE, _OTHER = "outside", "inset", "article", "other"
 #: Elements whose direct text and paragraphs belong together.
@@ -94,13 +97,62 @@ def _is_running_text(item: tuple[str, str, str, str]) -> bool:
     return inside > outside
 
 
+def _is_outside(name: str, names: str, in_article: bool, wraps: str) -> bool:
+    """Whether an element is never article text.  ``wraps`` tells whether it holds an article
+    (``article``) or most of the text around it (``most``): what is named after a sidebar or
+    an advert may only have room for one."""
+    if _READER_NAMES.search(names) or name in _OUTSIDE - _WRAPPERS:
+        return True
+    if wraps == _ARTICLE:
+        return False
+    if _NOTICE_NAMES.search(names):
+        return True
+    header = name == "header" or _HEADER_NAMES.search(names)
+    return not wraps and bool(_LAYOUT_NAMES.search(names) or name == "form" or header and not in_article)
+
+
+def _wrapping_parts(tokens: list[re.Match]) -> dict[int, str]:
+    """The parts, by the number of their start tag, that hold an article or main element, or
+    else more than half of the words of the article around them, or of a page without one."""
+    words = articles = 0
+    open_parts: list[tuple[str, int, int, int, int | None]] = []
+    size, wraps, around = {}, {}, {}
+
+    def close(depth: int) -> None:
+        for _, at, words_before, articles_before, article in open_parts[depth:]:
+            size[at], around[at] = words - words_before, article
+            if article is None and articles > articles_before:
+                wraps[at] = _ARTICLE
+        del open_parts[depth:]
+
+    for at, token in enumerate(tokens):
+        if token["text"] is not None:
+            words += len(token["text"].split())
+        elif token["name"] and (name := token["name"].lower()) in _PARTS:
+            if token["close"]:
+                close(next((d for d in range(len(open_parts) - 1, -1, -1) if open_parts[d][0] == name), len(open_parts)))
+            elif not token["more"].endswith("/"):
+                article = open_parts[-1][4] if open_parts else None
+                marks = name in ("article", "main")
+                open_parts.append((name, at, words, articles + marks, at if marks and article is None else article))
+                articles += marks
+    close(0)
+    for at, article in around.items():
+        if article != at and at not in wraps and (article is not None or not articles):
+            if 2 * size[at] > (words if article is None else size[article]):
+                wraps[at] = "most"
+    return wraps
+
+
 def _placed_items(page: str) -> Iterator[tuple[str, str, str, str, int]]:
     """Items with the number of the container that they, or the outside part around them,
     lie in."""
     stack: list[tuple[str, str, int]] = []
     container = opened = 0
     part, block = _OTHER, "body"
-    for token in _TOKENS.finditer(page):
+    tokens = list(_TOKENS.finditer(page))
+    wraps = _wrapping_parts(tokens)
+    for at, token in enumerate(tokens):
         text, name = token["text"], token["name"]
         if text is not None:
             yield "text", part, block, html.unescape(text), container
@@ -117,11 +169,10 @@ def _placed_items(page: str) -> Iterator[tuple[str, str, str, str, int]]:
                         break
             elif not token["more"].endswith("/"):
                 stack.append((name, part, container))
-                named = " ".join("".join(m) for m in _NAMES.findall(token["more"]))
+                names = " ".join("".join(m) for m in _NAMES.findall(token["more"]))
                 if name in ("article", "main"):
                     part = _ARTICLE if part == _OTHER else part
-                elif (_OUTSIDE_NAMES.search(named) or name in _OUTSIDE and name != "header"
-                      or part != _ARTICLE and (name == "header" or _HEADER_NAMES.search(named))):
+                elif _is_outside(name, names, part == _ARTICLE, wraps.get(at, "")):
                     part = _INSET if part in (_ARTICLE, _INSET) else _OUT
                 if name in _CONTAINERS and part not in (_OUT, _INSET):
                     opened += 1
@@ -219,9 +270,12 @@ def extract_main_text(pages: DataFrame, weights: RegionWeights) -> DataFrame:
 
 
 def train_weights(pages: DataFrame, rows: int = 500) -> RegionWeights:
-    """Weights from at most ``rows`` pages, the first by a hash of their ids."""
-    sample = (pages.where(F.col("html").isNotNull()).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(rows).collect())
+    """Weights from at most ``rows`` pages, the first by a hash of their ids.  Only pages
+    whose hash is small enough to be among them are sorted, a few times ``rows`` in all."""
+    filled = pages.where(F.col("html").isNotNull()).withColumn("_hash", F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 30)))
+    few = (1 << 30) * 4 * rows // max(1, filled.count())
+    sample = (filled.where(F.col("_hash") < few).select("page_id", "html", "_hash")
+              .orderBy("_hash", "page_id", F.xxhash64("html")).limit(rows).collect())
     return learn_weights(r["html"] for r in sample)
 
 
