@@ -82,26 +82,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, F.lit(1.0)).otherwise(shared / either)
 
 
+def _constants(values: list, kind: str) -> Column:
+    """A constant array, folded into the plan as one value."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _stretches(docs: DataFrame, rows: int, most: int) -> Column:
+    """The number of a row's stretch of ids, from the largest ids on; NULL ids have the last.
+    Borders are quantiles, so stretches have like sizes however the ids are spread."""
+    count = min(docs.count() // rows, most) + 1
+    shares = _constants([i / count for i in range(1, count)], "double") if count > 1 else F.array(F.lit(0.5))
+    found = docs.agg(F.percentile_approx("doc_id", shares, 10 * most)).first()[0] or [0]
+    borders = _constants(sorted(set(found)), "bigint")
+    # A binary search: how many borders lie below the id.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(found).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(borders, at + step - 1) < F.col("doc_id"), at + step).otherwise(at))
+    return F.when(F.col("doc_id").isNotNull(), F.lit(len(found)) - below).otherwise(len(found) + 1)
+
+
 def with_next(docs: DataFrame, columns: list[str], prefix: str = "next_", rows: int = 2000,
-              most_stretches: int = 100_000) -> DataFrame:
+              most_stretches: int = 20_000) -> DataFrame:
     """Adds ``columns`` of the next row in descending ``doc_id``; the last row's is the first.
 
     ``docs`` has a 64-bit ``tie`` column that orders rows of one id.  Rows are dealt to
     stretches of ids with about ``rows`` rows each, or more if that would take over
     ``most_stretches``.  The first row of each stretch also visits the stretch before it, so
     neighbours are found without a global sort and the rows are shuffled once."""
-    low, high, total = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not total:
-        return docs.select("*", *[F.col(c).alias(prefix + c) for c in columns])
-    low, high = low or 0, high or 0
-    ids = high - low + 1
-    width = max(1, ids * rows // total, -(-ids // most_stretches))
-    stretch = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / width), F.lit((high - low) // width + 1))
-    placed = docs.withColumn("_at", stretch.cast("long"))
+    placed = docs.withColumn("_at", _stretches(docs, rows, most_stretches).cast("long"))
     order = [F.col("doc_id").desc_nulls_last(), F.col("tie")]
     # One short row for each stretch: its first document and the stretch before it.
     heads = (placed.groupBy("_at").agg(F.min_by(F.struct("doc_id", "tie"), F.struct(
-        F.col("doc_id").isNull(), -F.col("doc_id"), F.col("tie"))).alias("_head")))
+        F.col("doc_id").isNull(), F.bitwise_not("doc_id"), F.col("tie"))).alias("_head")))
     heads = reliable_checkpoint(dense_ids(heads, ["_at"], "_no"))
     count = heads.count()
     before = heads.select((F.pmod(F.col("_no") + 1, F.lit(count))).alias("_no"), F.col("_at").alias("_before"))
