@@ -20,6 +20,7 @@ from riverbed.functions import epoch_ms_to_date
 from riverbed.operators.filters import consent_filter
 from riverbed.operators.graph import bipartite_components
 from riverbed.operators.latest import latest_per_key, merge_latest
+from riverbed.operators.profile import PROFILE_SCHEMA, profile_measures, profile_rows
 from riverbed.sources.catalog import declare_table, use_namespace
 from riverbed.sources.files import json_load_declared
 from riverbed.sources.sinks import write_json_zone
@@ -186,14 +187,16 @@ def column_count_rule(df: DataFrame) -> tuple[int, bool]:
 
 class ZoneWriter:
     """Writes zone tables under ``root`` and registers them in ``database``,
-    keeping one report row per table written."""
+    keeping one report row per table written.  With ``profiled`` it also keeps a
+    profile of every column, measured by the same pass that writes the table."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, profiled: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"lake_{uuid.uuid4().hex[:10]}"
         use_namespace(spark, self.database, f"{self.root}/_catalog")
         self.report: list[tuple] = []
+        self.profiled, self.profiles = profiled, []
 
     def table_name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -202,12 +205,19 @@ class ZoneWriter:
               compression: str | None = None) -> DataFrame:
         observed, passed = column_count_rule(df)
         obs = Observation(f"{table}_rows_{uuid.uuid4().hex[:6]}")
-        watched = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        measures = profile_measures(df) if self.profiled else []
+        watched = df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures)
         write_json_zone(watched, self.table_name(table), f"{self.root}/{entity}/{zone}", compression)
+        measured = obs.get
         self.report.append((table, COLUMN_COUNT_CHECK, observed, "> 0", passed,
-                            int(obs.get.get("rows", 0))))
+                            int(measured.get("rows", 0))))
+        if self.profiled:
+            self.profiles += profile_rows(table, df.columns, measured)
         return self.spark.table(self.table_name(table))
 
+    def profile_frame(self) -> DataFrame:
+        return self.spark.createDataFrame(self.profiles, PROFILE_SCHEMA)
+
     def report_frame(self) -> DataFrame:
         return self.spark.createDataFrame(
             self.report, "table_name string, check string, observed bigint, expected string, "
@@ -220,10 +230,10 @@ def _landing(spark: SparkSession, root: str):
 
 
 def promote_zones(spark: SparkSession, customers: DataFrame, readings: DataFrame, steps: DataFrame,
-                  zone_root: str, database: str | None = None) -> ZoneWriter:
+                  zone_root: str, database: str | None = None, profiled: bool = False) -> ZoneWriter:
     """Run the five zone jobs in dependency order.  Each job reads its inputs
     back from the catalog, as separately scheduled jobs would."""
-    zw = ZoneWriter(spark, zone_root, database)
+    zw = ZoneWriter(spark, zone_root, database, profiled)
     ct = zw.write(customer_trusted(customers), "customer", "trusted", "customer_trusted",
                   compression="gzip")
     at = zw.write(accelerometer_trusted(readings, ct), "accelerometer", "trusted",
@@ -402,6 +412,11 @@ def dq_column_count_rule_job(spark: SparkSession, root: str) -> DataFrame:
     return zw.report_frame()
 
 
+def zone_column_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, range and distinct values of every zone column, measured while writing."""
+    return promote_zones(spark, *_landing(spark, root), work_dir(spark, "lake_profile"), profiled=True).profile_frame()
+
+
 def json_zone_append_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the trusted phone readings to an empty zone twice, in two runs;
     the catalog table is created by the first and read back after the second."""

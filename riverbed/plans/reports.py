@@ -282,6 +282,27 @@ def users_latest(events: DataFrame) -> DataFrame:
     return users_latest_view(user_state(events))
 
 
+def listener_retention(events: DataFrame) -> DataFrame:
+    """Of the listeners who first played in a week, those who played again in each later week,
+    up to the last week of the log.  Weeks begin on Monday; weeks without a return have 0."""
+    plays = known_user(song_plays(events)).where(F.col("ts").isNotNull())
+    weeks = plays.select("userId", F.trunc(epoch_ms_to_date("ts"), "week").alias("week")).distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    returned = (weeks.join(first, "userId").groupBy("cohort_week", since.alias("weeks_since"))
+                .agg(F.count(F.lit(1)).alias("listeners")))
+    # A row for each pair of weeks at most from here on.
+    last = F.max(F.max(F.date_add("cohort_week", F.col("weeks_since") * 7))).over(Window.partitionBy())
+    cohorts = (returned.groupBy("cohort_week").agg(
+        F.max(F.when(F.col("weeks_since") == 0, F.col("listeners"))).alias("cohort_size"), last.alias("last_week"))
+        .withColumn("weeks_since", F.explode(F.sequence(
+            F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int")))))
+    listeners = F.coalesce("listeners", F.lit(0))
+    return cohorts.join(returned, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "cohort_size", listeners.alias("listeners"),
+        (listeners / F.col("cohort_size")).alias("retention"))
+
+
 # Jobs over a folder of input tables.
 
 def _log(spark, root):
@@ -382,3 +403,8 @@ def listening_streaks_job(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_near_misses_job(spark: SparkSession, root: str) -> DataFrame:
     """Unmatched plays whose length is a near miss of a catalogue duration."""
     return catalogue_near_misses(*_log_songs(spark, root))
+
+
+def listener_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of listeners by the week of their first play."""
+    return listener_retention(_log(spark, root))

@@ -185,3 +185,15 @@ WHERE abs(u.length - c.duration) < 0.0001
 """
 
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["CALENDAR"]
+
+LISTENER_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT userId, CAST(date_trunc('week', DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER)) AS DATE) AS week
+           FROM log_events WHERE page = 'NextSong' AND userId <> '' AND ts IS NOT NULL),
+f AS (SELECT userId, min(week) AS cohort_week FROM p GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1),
+w AS (SELECT unnest(generate_series((SELECT min(week) FROM p), (SELECT max(week) FROM p), INTERVAL 7 DAY))::DATE AS week)
+SELECT s.cohort_week, CAST((w.week - s.cohort_week) // 7 AS INTEGER) AS weeks_since, any_value(cohort_size) AS cohort_size,
+  count(p.userId) AS listeners, count(p.userId) / any_value(cohort_size) AS retention
+FROM s JOIN w ON w.week >= s.cohort_week JOIN f ON f.cohort_week = s.cohort_week
+LEFT JOIN p ON p.userId = f.userId AND p.week = w.week GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riverbed.plans import lake, lake_sql
+from riverbed.plans import lake, lake_runs, lake_runs_sql, lake_sql
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (lake.consent_summary_job, lake_sql.CONSENT_SUMMARY_SQL),
     (lake.duplicate_serial_report_job, lake_sql.DUPLICATE_SERIAL_REPORT_SQL),
     (lake.customer_latest_record_job, lake_sql.CUSTOMER_LATEST_RECORD_SQL),
+    (lake_runs.research_consent_withdrawal_job, lake_runs_sql.RESEARCH_CONSENT_WITHDRAWAL_SQL),
     (lake.customer_identity_groups_job, lake_sql.CUSTOMER_IDENTITY_GROUPS_SQL),
 ]
 

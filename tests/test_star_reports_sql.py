@@ -31,6 +31,7 @@ CASES = [
     (reports.user_level_history_job, reports_sql.USER_LEVEL_HISTORY_SQL),
     (reports.users_latest_job, reports_sql.USERS_LATEST_SQL),
     (reports.listening_streaks_job, reports_sql.LISTENING_STREAKS_SQL),
+    (reports.listener_retention_job, reports_sql.LISTENER_RETENTION_SQL),
     (reports.catalogue_near_misses_job, reports_sql.CATALOGUE_NEAR_MISSES_SQL),
 ]
 
