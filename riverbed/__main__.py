@@ -13,7 +13,7 @@ import importlib
 import sys
 
 PLAN_MODULES = ["star", "reports", "approx", "lake", "keyed", "pipelines", "quality", "model",
-                "research"]
+                "research", "listeners"]
 
 
 def jobs() -> dict:

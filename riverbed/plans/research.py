@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.plans.lake import magnitude
 from riverbed.sources.tables import read_table
 
 
@@ -84,6 +85,17 @@ def research_training_set(customers: DataFrame, readings: DataFrame, steps: Data
         "sensorreadingtime", "distancefromobject", "x", "y", "z")
 
 
+def feature_windows(training: DataFrame, window_ms: int = 1000) -> DataFrame:
+    """Features of each subject's motion and distance per window of time, from the rows of
+    :func:`research_training_set`.  ``mean_distance`` is NULL where no reading has one."""
+    at = F.col("sensorreadingtime")
+    return (training.groupBy("subject_id", (at - F.pmod(at, F.lit(window_ms))).alias("second_start"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in ("x", "y", "z")],
+                 F.avg(magnitude()).alias("mean_magnitude"), F.stddev_pop(magnitude()).alias("sd_magnitude"),
+                 F.avg(F.col("distancefromobject").cast("double")).alias("mean_distance")))
+
+
 # Jobs over a folder of input tables.
 
 def _inputs(spark: SparkSession, root: str) -> list[DataFrame]:
@@ -99,3 +111,8 @@ def customer_device_repair_job(spark: SparkSession, root: str) -> DataFrame:
 def research_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """The sensor training data of consenting people, without personal details."""
     return research_training_set(*_inputs(spark, root))
+
+
+def training_feature_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second features of the released sensor training data."""
+    return feature_windows(research_training_set(*_inputs(spark, root)))

@@ -14,6 +14,8 @@ def test_matches_sql(spark, request, which):
                      duck(root, research_sql.CUSTOMER_DEVICE_REPAIR_SQL))
     assert_same_rows(research.research_training_set_job(spark, root).drop("subject_id"),
                      duck(root, research_sql.RESEARCH_TRAINING_SET_SQL))
+    assert_same_rows(research.training_feature_windows_job(spark, root).drop("subject_id"),
+                     duck(root, research_sql.TRAINING_FEATURE_WINDOWS_SQL))
 
 
 # Made-up customer records and readings.
@@ -43,3 +45,14 @@ def test_release_needs_present_consent_and_hides_people(inputs):
     assert len({r.subject_id for r in rows}) == 1 and "ann" not in rows[0].subject_id
     again = research.research_training_set(*inputs).first()
     assert again.subject_id != rows[0].subject_id
+
+
+def test_feature_windows_keep_people_and_seconds_apart(spark):
+    """Made-up readings: two of one second, one of the next, and one of another subject."""
+    rows = [("a", 1000, 4, 3.0, 4.0, 0.0), ("a", 1999, None, 0.0, 0.0, 1.0), ("a", 2000, None, 1.0, 0.0, 0.0),
+            ("b", 1000, 8, 0.0, 2.0, 0.0)]
+    training = spark.createDataFrame(rows, "subject_id string, sensorreadingtime long, distancefromobject int, "
+                                           "x float, y float, z float")
+    assert sorted(tuple(r) for r in research.feature_windows(training).collect()) == [
+        ("a", 1000, 2, 1.5, 2.0, 0.5, 3.0, 2.0, 4.0), ("a", 2000, 1, 1.0, 0.0, 0.0, 1.0, 0.0, None),
+        ("b", 1000, 1, 0.0, 2.0, 0.0, 2.0, 0.0, 8.0)]
