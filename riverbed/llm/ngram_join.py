@@ -8,6 +8,7 @@ documents, so groups of copies are never expanded into pairs:
 2. The index.  In a global order of shingles, each set is cut at fixed positions into more
    blocks than linked sets can differ in shingles, so linked sets of similar length agree in
    some whole blocks.  A block is an index key, so lists of other blocks are skipped unread.
+   In sets too short for that, every shingle is a key.
    Linked sets agree in a few blocks more than needed; each set passes over as many of its
    keys, those with the longest lists, and still keeps one in common with all it links to.
    So a passage that many documents quote joins none of them.  Sets that share a key that
@@ -28,6 +29,8 @@ member has one.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -68,32 +71,49 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+@cache
+def _blocks(level: int, percent: int) -> tuple[int, int]:
+    """How many blocks the sets of a length class are cut into, and the most shingles in which
+    linked ones differ.  0 blocks stand for a key per shingle.
+
+    Blocks without shingles tell nothing, so there are enough blocks that all but one set in a
+    million fill more of them than linked sets differ in.  Short sets cannot."""
+    shortest, longest = int(_BOUNDS[level]), int(_BOUNDS[level + 1]) - 1
+    differ = _most_different(longest, percent)
+    for blocks in range(differ + 1 + -(-differ // 4), shortest):
+        load = shortest / blocks
+        empty = np.exp(-load)
+        spread = np.sqrt(blocks * empty * (1 - (1 + load) * empty))
+        if blocks * (1 - empty) - 5 * spread > differ:
+            return blocks, differ
+    return 0, differ
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     """Index keys of a sorted shingle set, and how many of them it may pass over.
 
     A set has keys for its own length class, and for the class below if a linked set may
     lie there.  The lowest bit of a key tells the two apart, and is the position of the
     class's number of spare keys.  Two linked sets have more keys of one class in common than
-    either has spare ones.  Empty blocks are passed over first, and have keys only in sets
-    with more of them than may be passed over."""
+    either has spare ones.  Only a set that fills too few blocks has keys for empty ones."""
     size, keys, left = len(shingles), [], [0, 0]
     own = int(np.searchsorted(_BOUNDS, size, side="right")) - 1
     for level in {own, max(own - 1, 0)}:
-        longest = int(_BOUNDS[level + 1]) - 1
-        if level < own and size * percent > 100 * longest:
+        if level < own and size * percent > 100 * (int(_BOUNDS[level + 1]) - 1):
             continue
-        differ = _most_different(longest, percent)
-        spare = -(-differ // 4) if differ > 5 else 0
-        blocks = differ + 1 + spare
-        at = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(at, prepend=np.uint64(blocks)))
+        blocks, differ = _blocks(level, percent)
         salt = lambda b: mix(b + np.uint64(level << 40))
-        found = [mix(np.add.reduceat(mix(shingles), first) + salt(at[first]))]
-        empty = blocks - len(first)
-        if empty > spare:
-            found.append(salt(np.setdiff1d(np.arange(blocks, dtype=np.uint64), at[first])))
+        if blocks:
+            at = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+            first = np.flatnonzero(np.diff(at, prepend=np.uint64(blocks)))
+            found = [mix(np.add.reduceat(mix(shingles), first) + salt(at[first]))]
+            spare = len(first) - differ - 1
+            if spare < 0:
+                found.append(salt(np.setdiff1d(np.arange(blocks, dtype=np.uint64), at[first])))
+        else:
+            found, spare = [mix(shingles + salt(np.zeros(1, dtype=np.uint64)))], -(-size * percent // 100) - 1
         keys += [k & ~np.uint64(1) | np.uint64(level % 2) for k in found]
-        left[level % 2] = max(0, spare - empty)
+        left[level % 2] = max(0, spare)
     return np.concatenate(keys).view(np.int64), left
 
 

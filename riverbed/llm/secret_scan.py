@@ -58,7 +58,7 @@ FORMAT_RULES = (
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{3,128}@"),
+    SecretRule("url_login", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 
 SPAN_SCHEMA = ("doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, "
@@ -68,7 +68,7 @@ SPAN_SCHEMA = ("doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, "
 Clause = frozenset[frozenset[str]]
 
 _MOST_STRINGS = 128
-_MOST_CLASS = 4
+_MOST_CLASS = 8
 
 
 def _trigrams(text: str) -> frozenset[str]:
