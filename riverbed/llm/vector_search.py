@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.arrow_rows import arrow_schema
+from riverbed.operators.identity import dense_ids
 from riverbed.session import reliable_checkpoint
 from riverbed.sources.tables import read_table
 
@@ -133,10 +134,9 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: i
     ``vectors``.  A query's own row is left out."""
     packed = reliable_checkpoint(queries.mapInArrow(lambda b: _blocks(b, query_rows), BLOCK_SCHEMA)
                                  .withColumn("_order", F.monotonically_increasing_id()))
-    # One short row for each block of queries gets its number.
-    packed = packed.select((F.row_number().over(Window.orderBy("_order")) - 1).alias("query_block"),
-                           F.col("size").alias("query_size"), F.col("ids").alias("query_ids"),
-                           F.col("vectors").alias("queries"))
+    packed = dense_ids(packed, ["_order"], "query_block").select(
+        F.col("query_block").cast("int"), F.col("size").alias("query_size"), F.col("ids").alias("query_ids"),
+        F.col("vectors").alias("queries"))
     packed = reliable_checkpoint(packed)
     blocks = packed.count()
     if not blocks:
