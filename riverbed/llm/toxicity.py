@@ -1,16 +1,20 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made from labelled text: one from ordinary documents, and
-one that holds the same and, before it, the words typical of toxic documents.  Each window
-of a text (a word, by default) is compressed with both; the bytes that the toxic dictionary
-saves are the window's distance.  Windows that save a calibrated number of bytes or more
-are flagged, and a document's score follows from its share of flagged windows against a
-calibrated threshold.  The thresholds are calibrated on one half of a bounded sample of
-labelled documents with dictionaries made from the other; then both halves give the final
-dictionaries.
-
-Windows are framed by a fixed text that both dictionaries hold, since zstandard neither
-compresses very short inputs nor starts matches in an input's last bytes.
+Two zstandard dictionaries are trained on labelled text, one for ordinary and one for toxic
+documents.  Each window of a text (two words, by default) is compressed with both; the bytes
+that the toxic dictionary saves are the window's distance.  Windows that save a calibrated
+number of bytes or more are flagged, and a document's score follows from its share of flagged
+windows against a calibrated threshold.
+
+A toxic document is mostly ordinary prose, so its windows are narrowed down by compression
+before they train the toxic dictionary: of every document those stay that save most with a
+dictionary from other toxic documents.  Ordinary windows that such a dictionary wrongly saves
+bytes on go into the ordinary dictionary, so that the next step no longer rewards them.
+
+The dictionaries are trained on two thirds of a bounded sample of labelled documents and the
+thresholds are calibrated on the rest.  Windows are framed by a fixed text that both
+dictionaries hold, since zstandard neither compresses very short inputs nor starts matches in
+an input's last bytes.
 
 Defined results: a NULL or empty text has no flagged window and scores 0; equal texts get
 equal scores; without labels of both classes every score is 0.
@@ -19,9 +23,8 @@ equal scores; without labels of both classes every score is 0.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -41,6 +44,11 @@ def _words(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+def _windows(text: str, words: int) -> list[str]:
+    found = _words(text)
+    return [" ".join(found[i:i + words]) for i in range(0, len(found), words)]
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     options = zstandard.ZstdCompressionParameters(
         compression_level=3, strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=5, window_log=18,
@@ -80,13 +88,11 @@ class ToxicityModel:
     toxic: bytes = b""
     least_saved: int = 1
     threshold: float = 1.0
-    window_words: int = 1
+    window_words: int = 2
 
     def savings(self, text: str) -> list[int]:
         """The bytes saved on each window of a text."""
-        words, n = _words(text), self.window_words
-        windows = words if n == 1 else [" ".join(words[i:i + n]) for i in range(0, len(words), n)]
-        return list(map(_distance(self.ordinary, self.toxic), windows))
+        return list(map(_distance(self.ordinary, self.toxic), _windows(text, self.window_words)))
 
     def score(self, text: str) -> float:
         """0 without flagged windows, 0.5 at the calibrated share of them, below 1."""
@@ -100,30 +106,48 @@ def _share(saved: Sequence[int], least: int) -> float:
     return sum(s >= least for s in saved) / (len(saved) + 3)
 
 
-def _typical_words(toxic: Sequence[str], ordinary: Sequence[str], least_share: float = 0.012,
-                   least_ratio: float = 20.0) -> list[str]:
-    """Words in many toxic documents and in far fewer ordinary ones, the commonest last,
-    where a dictionary's references are shortest."""
-    bad, good = (Counter(w for t in texts for w in set(_words(t))) for texts in (toxic, ordinary))
-    least = max(4, least_share * len(toxic))
-    return sorted((w for w, n in bad.items() if n >= least and (n + 0.5) * len(ordinary)
-                   >= least_ratio * (good[w] + 0.5) * len(toxic)), key=lambda w: (bad[w], w))
-
-
-def _ordinary_content(texts: Sequence[str], size: int) -> bytes:
-    samples = [t.lower().encode("utf-8", "replace") for t in texts if t]
-    if sum(map(len, samples)) < 10 * size:  # too little to select from: all of it, or its end
-        return b"\n".join(samples)[-size:]
-    return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
-
-
-def fit_toxicity(sample: Sequence[tuple[str, int]], dictionary_bytes: int = 32_768,
-                 window_words: int = 1) -> ToxicityModel:
+def _dictionary(samples: Sequence[str], size: int) -> bytes:
+    """A dictionary trained on the samples; those themselves where they are too few to train on."""
+    encoded = [f" {s} ".lower().encode("utf-8", "replace") for s in samples]
+    try:
+        return zstandard.train_dictionary(size, encoded, k=16, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(encoded)[-size:]
+
+
+def _most_saved(windows: list[str], saved: WindowDistance, share: float) -> list[str]:
+    """The given share of a document's windows, one at least, on which most bytes are saved."""
+    ranked = sorted(((saved(w), w) for w in windows), reverse=True)
+    return [w for bytes_saved, w in ranked[:max(1, int(share * len(ranked)))] if bytes_saved > 0]
+
+
+def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], window_words: int = 2,
+                       ordinary_bytes: int = 65_536, toxic_bytes: int = 4096, steps: int = 4,
+                       share: float = 0.2) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary; the second continues with the first, so that it
+    saves bytes only by what is its own."""
+    base = _dictionary(ordinary, ordinary_bytes)
+    # Each half is narrowed down by a dictionary from the other, which has not seen its windows.
+    bad = [[_windows(t, window_words) for t in toxic[i::2]] for i in (0, 1)]
+    good = [[w for t in ordinary[i::2] for w in _windows(t, window_words)] for i in (0, 1)]
+    for _ in range(steps):
+        trained = [_dictionary([w for windows in half for w in windows], toxic_bytes) for half in bad]
+        for i in (0, 1):
+            saved = WindowDistance(base, trained[1 - i] + base)
+            bad[i] = [_most_saved(windows, saved, share) for windows in bad[i]]
+            good[i] = [w for w in good[i] if saved(w) > 1]
+        base = _dictionary(good[0] + good[1], ordinary_bytes // 4) + base
+    return base, _dictionary([w for half in bad for windows in half for w in windows], toxic_bytes) + base
+
+
+def fit_toxicity(sample: Sequence[tuple[str, int]], window_words: int = 2) -> ToxicityModel:
     """A model from ``(text, label)`` rows, label 1 being toxic."""
-    learn, check = sample[::2], sample[1::2]
-    if any(len({label for _, label in half}) < 2 for half in (learn, check)):
+    learn, check = [r for i, r in enumerate(sample) if i % 3], sample[::3]
+    if any(len({label for _, label in part}) < 2 for part in (learn, check)):
         return ToxicityModel()
-    model = _with_dictionaries(learn, dictionary_bytes, window_words)
+    toxic, ordinary = ([t for t, label in learn if label == wanted] for wanted in (1, 0))
+    dictionaries = train_dictionaries(toxic, ordinary, window_words)
+    model = ToxicityModel(*dictionaries, window_words=window_words)
     labels = np.array([label for _, label in check], dtype=bool)
     savings = [model.savings(t) for t, _ in check]
     best = (-1.0, 1, 1.0)
@@ -135,15 +159,7 @@ def fit_toxicity(sample: Sequence[tuple[str, int]], dictionary_bytes: int = 32_7
                 right = (shares[labels] >= cut).mean() + 3 * (shares[~labels] < cut).mean()
                 below = shares[shares < cut].max(initial=0.0)
                 best = max(best, (float(right), least, float(cut + below) / 2))
-    return replace(_with_dictionaries(sample, dictionary_bytes, window_words),
-                   least_saved=best[1], threshold=best[2])
-
-
-def _with_dictionaries(sample: Sequence[tuple[str, int]], size: int, window_words: int) -> ToxicityModel:
-    toxic, ordinary = ([t for t, label in sample if label == wanted] for wanted in (1, 0))
-    base = _ordinary_content(ordinary, size)
-    typical = " " + " ".join(_typical_words(toxic, ordinary)) + " "
-    return ToxicityModel(base, typical.encode("utf-8", "replace") + base, window_words=window_words)
+    return ToxicityModel(*dictionaries, least_saved=best[1], threshold=best[2], window_words=window_words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
