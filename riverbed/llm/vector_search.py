@@ -9,8 +9,11 @@ blocks, which collect the candidates with such a slice; phase three resolves the
 scores and keeps those that reach the bound, ties included.
 
 Queries and candidates meet as blocks: a bounded number of queries with a bounded number of
-candidates as one matrix product.  Each block of candidates is dealt to every block of
-queries by an ordinary join on the query block's number.
+candidates as one matrix product.  The pairs form a grid: candidate blocks are dealt to
+stripes by a hash, and an ordinary join on the query block's and the stripe's number brings a
+query block together with a few candidate blocks at a time, so no key holds the whole table.
+Before phase two multiplies a pair, the lengths of its vectors' slices tell whether any slice
+can reach its share of the bound; queries and candidates that cannot are left out.
 
 Defined results: vectors that are NULL, or hold NULL or non-finite components, take no part;
 vectors of different lengths do not meet; scores are exact while they fit 63 bits; a query
@@ -93,6 +96,22 @@ def _first(place: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np
     return order[np.arange(len(order)) - start < k]
 
 
+def _in_reach(queries: np.ndarray, vectors: np.ndarray, cuts: list[np.ndarray],
+              bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and vectors with a slice that may reach its share of the bound: a product is at
+    most that of the lengths."""
+    share = np.floor(bound / len(cuts))
+    asked, offered = np.zeros(len(queries), dtype=bool), np.zeros(len(vectors), dtype=bool)
+    for cut in cuts:
+        # Rounded up, so that no exact tie is lost.
+        q, v = (np.linalg.norm(m[:, cut].astype(float), axis=1) * (1 + 1e-9) for m in (queries, vectors))
+        asked |= q * v.max(initial=0) >= share
+        # The shortest vector that some query's share needs.
+        needed = np.divide(share, q, out=np.where(share > 0, np.inf, -np.inf), where=(q > 0) & (share > 0))
+        offered |= v >= needed.min(initial=np.inf)
+    return asked, offered
+
+
 def _meet(k: int, slices: int, bounded: bool):
     """The work on pairs of blocks: phase one, or phases two and three if ``bounded``."""
     schema = arrow_schema(HIT_SCHEMA)
@@ -104,14 +123,21 @@ def _meet(k: int, slices: int, bounded: bool):
                 queries = _matrix(row["queries"], row["size"], len(query_ids))
                 vectors = _matrix(row["vectors"], row["size"], len(ids))
                 cuts = np.array_split(np.arange(row["size"]), max(1, min(slices, row["size"])))
+                places = np.arange(len(query_ids))
+                if bounded:
+                    bound = np.array(row["bounds"], dtype=float)
+                    asked, offered = _in_reach(queries, vectors, cuts, bound)
+                    places, queries, query_ids, bound = places[asked], queries[asked], query_ids[asked], bound[asked]
+                    vectors, ids = vectors[offered], ids[offered]
+                if not len(ids) or not len(places):
+                    continue
                 parts = [_products(queries[:, c], vectors[:, c]) for c in cuts]
                 scores = sum(parts[1:], parts[0])
                 listed = np.zeros(scores.shape, dtype=bool)
                 if bounded:
-                    bound = np.array(row["bounds"], dtype=float)[:, None]
                     for part in parts:
-                        listed |= part >= np.floor(bound / len(parts))
-                    listed &= scores >= bound
+                        listed |= part >= np.floor(bound / len(parts))[:, None]
+                    listed &= scores >= bound[:, None]
                 else:
                     for part in parts:
                         np.put_along_axis(listed, _best(part, k + 1), True, axis=1)
@@ -120,14 +146,14 @@ def _meet(k: int, slices: int, bounded: bool):
                 place, found = place[top], found[top]
                 score = scores[place, found]
                 own = (ids[found] == query_ids[place]) & (score == (queries * queries).sum(axis=1)[place])
-                hits = [np.full(len(place), row["query_block"]), place, query_ids[place], ids[found], score, own]
+                hits = [np.full(len(place), row["query_block"]), places[place], query_ids[place], ids[found], score, own]
                 yield pa.RecordBatch.from_arrays([pa.array(h.astype(f.type.to_pandas_dtype()), f.type)
                                                   for h, f in zip(hits, schema)], schema=schema)
     return run
 
 
 def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int = 4,
-                   query_rows: int = 512, block_rows: int = 2048) -> DataFrame:
+                   query_rows: int = 1024, block_rows: int = 1024, stripe_blocks: int = 32) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best other rows.
 
     Both inputs are ``(vec_id, v)`` with integer components, ``queries`` being rows of
@@ -141,11 +167,14 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: i
     blocks = packed.count()
     if not blocks:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    stripes = vectors.count() // (block_rows * stripe_blocks) + 1
     dealt = (vectors.mapInArrow(lambda b: _blocks(b, block_rows), BLOCK_SCHEMA)
+             .withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int"))
              .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def hits(query_blocks: DataFrame, bounded: bool) -> DataFrame:
-        pairs = dealt.join(query_blocks, "query_block").where("size = query_size")
+        striped = query_blocks.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+        pairs = dealt.join(striped, ["query_block", "stripe"]).where("size = query_size")
         return pairs.mapInArrow(_meet(k, slices, bounded), HIT_SCHEMA)
 
     # Leaving out the query's own row, k others at least reach the score at place k + 1.
