@@ -122,8 +122,8 @@ def _most_saved(windows: list[str], saved: WindowDistance, share: float) -> list
 
 
 def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], window_words: int = 2,
-                       ordinary_bytes: int = 65_536, toxic_bytes: int = 4096, steps: int = 4,
-                       share: float = 0.2) -> tuple[bytes, bytes]:
+                       ordinary_bytes: int = 65_536, toxic_bytes: int = 4096, steps: int = 3,
+                       share: float = 0.3) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary; the second continues with the first, so that it
     saves bytes only by what is its own."""
     base = _dictionary(ordinary, ordinary_bytes)
