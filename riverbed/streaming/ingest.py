@@ -15,10 +15,13 @@ from riverbed.sources.files import relative_file_path
 
 def file_stream(spark: SparkSession, root: str, pattern: str, schema: StructType,
                 fmt: str = "json", max_files_per_trigger: int | None = None,
-                file_column: str | None = None) -> DataFrame:
+                file_column: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming frame over files matching ``root/pattern``, oldest first,
     with each row's file path relative to ``root`` if ``file_column`` is set.
 
+    A batch is limited by its number of files or by their size, not both.  Each batch has
+    a fixed cost, so where files are many and small only a size keeps batches few.
+
     Files count as new whatever their timestamps: Spark by default passes over
     those more than a week older than the newest one seen.  The price is that
     the checkpoint keeps every file's name, and the driver holds them in memory."""
@@ -28,6 +31,8 @@ def file_stream(spark: SparkSession, root: str, pattern: str, schema: StructType
         r = r.option("mode", "FAILFAST")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     df = r.load(f"{root.rstrip('/')}/{pattern}")
     if file_column:
         df = df.select(*schema.fieldNames(), relative_file_path(root).alias(file_column))
@@ -72,12 +77,12 @@ def ingest_files(spark: SparkSession, root: str, pattern: str, schema: StructTyp
 
 def filter_stream(spark: SparkSession, root: str, pattern: str, schema: StructType,
                   transform: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> None:
     """Apply a stateless transform (such as a stream-static join against the
     consenting customers, fixed for the run) to a landing stream and append
     the result as JSON files to a zone folder."""
-    df = transform(file_stream(spark, root, pattern, schema,
-                               max_files_per_trigger=max_files_per_trigger))
+    df = transform(file_stream(spark, root, pattern, schema, max_files_per_trigger=max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger))
     run_available(df.writeStream.format("json").option("path", out_path).outputMode("append"),
                   checkpoint)
 

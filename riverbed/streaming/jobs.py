@@ -47,18 +47,20 @@ def user_sessions_stream(spark: SparkSession, landing: str, out_path: str, check
 
 def trusted_readings_stream(spark: SparkSession, landing: str, pattern: str, customers: DataFrame,
                             out_path: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Phone readings of consenting customers (fixed for the run) as they land."""
     trusted = lake.customer_trusted(customers)
     filter_stream(spark, landing, pattern, schemas.ACCELEROMETER,
                   lambda s: lake.accelerometer_trusted(s, trusted), out_path, checkpoint,
-                  max_files_per_trigger)
+                  max_files_per_trigger, max_bytes_per_trigger)
     return spark.read.schema(schemas.ACCELEROMETER).json(out_path)
 
 
 def trusted_device_stream(spark: SparkSession, landing: str, pattern: str, customers: DataFrame,
                           out_path: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Device readings of consenting customers' serials as they land."""
     trusted = lake.customer_trusted(customers)
     out_schema = StructType([StructField(c, schemas.STEP_TRAINER[c].dataType if c in
@@ -67,7 +69,7 @@ def trusted_device_stream(spark: SparkSession, landing: str, pattern: str, custo
                              for c in lake.STEP_TRUSTED_COLUMNS])
     filter_stream(spark, landing, pattern, schemas.STEP_TRAINER,
                   lambda s: lake.step_trainer_trusted(s, trusted), out_path, checkpoint,
-                  max_files_per_trigger)
+                  max_files_per_trigger, max_bytes_per_trigger)
     return spark.read.schema(out_schema).json(out_path)
 
 

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql.types import StructType
 
+from riverbed import schemas
 from riverbed.session import work_dir
 from riverbed.streaming import jobs
 from riverbed.streaming.ingest import ingest_files
@@ -88,3 +89,21 @@ def test_a_late_file_with_an_old_timestamp_is_ingested(spark):
         os.utime(f"{local}/{name}.json", (now - age, now - age))
         ingest_files(spark, root, "*.json", StructType.fromDDL("v string"), f"{out}/table", f"{out}/checkpoint")
     assert sorted(r.v for r in spark.read.parquet(f"{out}/table").collect()) == ["new", "old"]
+
+
+def test_small_sensor_files_share_a_batch(spark):
+    """Made-up readings: the number of batches follows the size of the landing files, not their number."""
+    base = work_dir(spark, "reading_batches")
+    landing, local = f"{base}/landing", _local(f"{base}/landing")
+    customers = spark.createDataFrame([("Ann", "ann@x", "555", None, "S1", 1, 1, 5, None, None)], schemas.CUSTOMER)
+    os.makedirs(local)
+    for wave, batches in ((0, 1), (1, 2)):
+        for i in range(12):
+            with open(f"{local}/{wave}-{i:02d}.json", "w", encoding="utf-8") as fh:
+                fh.write(json.dumps({"user": "ann@x", "timestamp": i, "x": 0.5, "y": 0.0, "z": 0.0}) + "\n")
+                fh.write(json.dumps({"sensorreadingtime": i, "serialnumber": "S1", "distancefromobject": 7}) + "\n")
+        for job in (jobs.trusted_readings_stream, jobs.trusted_device_stream):
+            own = f"{base}/{job.__name__}"
+            got = job(spark, landing, "*.json", customers, f"{own}/out", f"{own}/ckpt", max_bytes_per_trigger=2**20)
+            assert got.count() == 12 * (wave + 1)
+            assert len([f for f in os.listdir(_local(f"{own}/ckpt/commits")) if f.isdigit()]) == batches
