@@ -31,13 +31,15 @@ def true_devices(customers: DataFrame, readings: DataFrame, steps: DataFrame) ->
     other's only partner with the most shared milliseconds.
 
     Repeated readings are removed before the join, and shared instants are counted where the
-    join makes them, so only one row per pair of person and serial is shuffled on."""
-    phones = (readings.select(person("user").alias("person"), F.col("timestamp").alias("at")).distinct()
-              .join(_people(customers), "person", "left_semi"))
+    join makes them, so only one row per pair of person and serial is shuffled on.  Users who
+    are no person leave after that, by an inner join, which stays behind the counting as a semi
+    join would not: readings are never gathered by person, as one may hold a large share."""
+    phones = readings.select(person("user").alias("person"), F.col("timestamp").alias("at")).where(
+        "person IS NOT NULL").distinct()
     devices = (steps.where("serialnumber IS NOT NULL")
                .select(F.col("serialnumber").alias("device_serial"), F.col("sensorreadingtime").alias("at")).distinct())
     pairs = phones.join(devices, "at").groupBy("person", "device_serial").agg(
-        F.count(F.lit(1)).alias("shared_instants"))
+        F.count(F.lit(1)).alias("shared_instants")).join(_people(customers), "person")
 
     def only_best(side: str) -> Column:
         most = F.max("shared_instants").over(Window.partitionBy(side))

@@ -39,6 +39,13 @@ def test_devices_by_shared_instants(inputs):
                    ("cat@x", None, 0, None), ("dan@x", None, 0, None)}  # both share one instant with S3
 
 
+def test_readings_are_counted_before_people_are_looked_up(inputs):
+    """A person may hold a large share of all readings, so these must not be gathered by person."""
+    plan = research.true_devices(*inputs)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert ["person#" in line for line in joins] == [True, False], plan  # the outer join comes first
+
+
 def test_release_needs_present_consent_and_hides_people(inputs):
     rows = research.research_training_set(*inputs, key="k").collect()
     assert sorted((r.sensorreadingtime, r.distancefromobject) for r in rows) == [(1, 100), (2, 101)]
