@@ -78,7 +78,9 @@ def research_training_set(customers: DataFrame, readings: DataFrame, steps: Data
     the same key to keep subjects' ids from one release to the next."""
     key = key or secrets.token_hex(32)
     released = true_devices(customers, readings, steps).join(consenting_people(customers), "person", "left_semi")
-    device = (steps.join(released.select("person", F.col("device_serial").alias("serialnumber")), "serialnumber")
+    # One row per device is hashed, so the readings of a busy device pass by without being sorted.
+    owners = released.select("person", F.col("device_serial").alias("serialnumber")).hint("shuffle_hash")
+    device = (steps.join(owners, "serialnumber")
               .select("person", "sensorreadingtime", "distancefromobject").distinct())
     phone = readings.select(person("user").alias("person"), F.col("timestamp").alias("sensorreadingtime"),
                             "x", "y", "z").distinct()
