@@ -54,6 +54,13 @@ def test_release_needs_present_consent_and_hides_people(inputs):
     assert again.subject_id != rows[0].subject_id
 
 
+def test_features_sort_no_readings_by_device(inputs):
+    """A busy device's readings would all be sorted in one task."""
+    plan = research.feature_windows(research.research_training_set(*inputs))._jdf.queryExecution().optimizedPlan().toString()
+    by_device = [line for line in plan.splitlines() if "Join Inner" in line and "serialnumber#" in line]
+    assert len(by_device) == 1 and "strategy=shuffle_hash" in by_device[0], plan
+
+
 def test_feature_windows_keep_people_and_seconds_apart(spark):
     """Made-up readings: two of one second, one of the next, and one of another subject."""
     rows = [("a", 1000, 4, 3.0, 4.0, 0.0), ("a", 1999, None, 0.0, 0.0, 1.0), ("a", 2000, None, 1.0, 0.0, 0.0),
