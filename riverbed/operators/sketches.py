@@ -1,7 +1,7 @@
 """Heavy hitters with a mergeable Misra-Gries summary per partition.
 
 Each task keeps at most ``k`` counters over its rows (Arrow batches through
-``mapInPandas``); when more than ``k`` items are counted, every counter drops
+``mapInArrow``); when more than ``k`` items are counted, every counter drops
 by the (k+1)-th largest value.  A task's counters undercount an item by at
 most its total decrement ``D_p <= n_p / (k + 1)``, and an item missing from
 the summary occurred at most ``D_p`` times.  Summaries are merged with a
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -28,35 +29,47 @@ def _summary_schema(df: DataFrame, item: Sequence[str]) -> StructType:
                                 StructField("_meta", BooleanType(), False)])
 
 
+#: Rows that a task gathers before it adds them to its counters.
+MERGE_ROWS = 500_000
+
+
 def misra_gries_summaries(df: DataFrame, item: Sequence[str], k: int) -> DataFrame:
     """Per-partition summaries: up to ``k`` item counters per task plus one
-    meta row carrying the task's row count and total decrement."""
+    meta row carrying the task's row count and total decrement.
+
+    Going through all counters costs as much as counting many rows, so rows are
+    gathered over several batches and counted together."""
     item = list(item)
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        decrement = 0
-        rows = 0
+    def merged(tables: list[pa.Table]) -> tuple[pa.Table, int]:
+        counts = pa.concat_tables(tables).group_by(item).aggregate([("_cnt", "sum")])
+        counts = counts.select([*item, "_cnt_sum"]).rename_columns([*item, "_cnt"])
+        if len(counts) <= k:
+            return counts, 0
+        n = counts["_cnt"].to_numpy()
+        cut = int(np.partition(n, len(n) - k - 1)[len(n) - k - 1])
+        left = counts.set_column(len(item), "_cnt", pa.array(n - cut))
+        return left.filter(pa.array(n > cut)), cut
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, waiting, rows, decrement = [], 0, 0, 0
+        schema = None
         for b in batches:
-            if b.empty:
-                continue
-            rows += len(b)
-            add = b.groupby(item, sort=False, dropna=False).size()
-            counts = add if counts.empty else counts.add(add, fill_value=0)
-            if len(counts) > k:
-                cut = int(counts.nlargest(k + 1).iloc[-1])
-                counts = counts - cut
-                counts = counts[counts > 0]
-                decrement += cut
-        out = counts.astype("int64").rename("_cnt").reset_index() if not counts.empty else \
-            pd.DataFrame({c: pd.Series(dtype="object") for c in item} | {"_cnt": pd.Series(dtype="int64")})
-        out["_dec"] = 0
-        out["_meta"] = False
-        meta = pd.DataFrame({**{c: [None] for c in item}, "_cnt": [rows], "_dec": [decrement],
-                             "_meta": [True]})
-        yield pd.concat([out, meta], ignore_index=True)
-
-    return df.select(*item).mapInPandas(summarize, _summary_schema(df, item))
+            schema = b.schema
+            tables.append(pa.Table.from_batches([b]).append_column("_cnt", pa.array(np.ones(len(b), "int64"))))
+            rows, waiting = rows + len(b), waiting + len(b)
+            if waiting >= MERGE_ROWS:
+                counts, cut = merged(tables)
+                tables, waiting, decrement = [counts], 0, decrement + cut
+        if schema is None:
+            return
+        counts, cut = merged(tables)
+        meta = pa.table([*[pa.nulls(1, f.type) for f in schema], pa.array([rows])], names=[*item, "_cnt"])
+        for table, dec, is_meta in ((counts, 0, False), (meta, decrement + cut, True)):
+            table = table.append_column("_dec", pa.array(np.full(len(table), dec, "int64")))
+            yield from table.append_column("_meta", pa.array(np.full(len(table), is_meta))).to_batches()
+
+    return df.select(*item).mapInArrow(summarize, _summary_schema(df, item))
 
 
 def heavy_hitters(df: DataFrame, item: Sequence[str], share: float, k: int = 20000,

@@ -4,7 +4,7 @@ and the distance model beats the mean predictor on held-out rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.operators.sketches import heavy_hitters
+from riverbed.operators.sketches import heavy_hitters, misra_gries_summaries
 from riverbed.plans import approx, lake, lake_sql, model, reports_sql
 from conftest import duck
 
@@ -83,3 +83,14 @@ def test_distance_model_beats_mean(spark, sf001, tmp_path):
     dup = preds.groupBy("serialnumber", "sensorreadingtime", "label").agg(
         F.countDistinct("prediction").alias("k"))
     assert dup.where("k > 1").count() == 0
+
+
+def test_counters_are_cut_once_for_many_batches(spark):
+    """Ten common items and a rare one per 10,000 rows: going through the counters for each
+    batch of rows would cut them three times."""
+    items = spark.range(0, 30_000, 1, 1).selectExpr(
+        "if(id % 10000 = 0, concat('rare ', id), concat('common ', id % 10)) AS item")
+    rows = misra_gries_summaries(items, ["item"], 10).collect()
+    assert [(r.item, r._cnt, r._dec) for r in rows if r._meta] == [(None, 30_000, 1)]
+    assert {r.item: r._cnt for r in rows if not r._meta} == {
+        f"common {i}": 2999 - 3 * (i == 0) for i in range(10)}
