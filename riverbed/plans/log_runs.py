@@ -7,9 +7,9 @@ part again.  Events and the report of their files change in one commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from riverbed import schemas
 from riverbed.functions import epoch_ms_to_date
@@ -18,6 +18,8 @@ from riverbed.session import reliable_checkpoint
 from riverbed.streaming.ingest import take_new_files
 
 EVENT = schemas.STAGING_EVENTS.fieldNames()
+#: Columns that deal events out to tasks.  Numbers with fractions are left out, as grouping changes their zeros first.
+DEALT_BY = [f.name for f in schemas.STAGING_EVENTS if f.dataType != DoubleType()]
 COUNTS = ["rows", "new_events", "resent_events", "repeats_in_file"]
 FILE = StructField("src_file", StringType())
 TABLES = {
@@ -32,6 +34,15 @@ def log_tables(spark: SparkSession, root: str, database: str) -> LastingTables:
     return LastingTables(spark, root, database, TABLES)
 
 
+def count_in_files(log_events: DataFrame) -> DataFrame:
+    """Each event of each file with its copies there, the first file that has it and its day.
+
+    Rows are dealt out by event once, which serves the copies as well as the first files."""
+    return (log_events.repartition(*DEALT_BY).groupBy(*EVENT, "src_file").agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("first", F.min("src_file").over(Window.partitionBy(*EVENT)))
+            .withColumn("day", F.coalesce(epoch_ms_to_date("ts").cast("string"), F.lit("undated"))))
+
+
 def load_unique(tables: LastingTables, log_events: DataFrame, batch: int | None = None) -> None:
     """Add the events that are not stored yet, each with the file that brought it first, and
     a report row per file, in one commit.
@@ -42,14 +53,16 @@ def load_unique(tables: LastingTables, log_events: DataFrame, batch: int | None
     if batch is not None and batch <= tables.last_batch:
         return
     run = tables.last_run + 1
-    day = F.coalesce(epoch_ms_to_date("ts").cast("string"), F.lit("undated"))
-    in_file = reliable_checkpoint(log_events.groupBy(*EVENT, "src_file").agg(F.count(F.lit(1)).alias("copies"))
-                                  .withColumn("day", day))
+    in_file = reliable_checkpoint(count_in_files(log_events))
     days = {r[0] for r in in_file.select("day").distinct().collect()}
-    stored = tables.read("unique_events", [p for p in tables.parts["unique_events"] if p.split(RUN)[0] in days])
-    arrived = in_file.groupBy(*EVENT, "day").agg(F.min("src_file").alias("src_file")).alias("a")
+    held = {p: p.split(RUN)[0] for p in tables.parts["unique_events"] if p.split(RUN)[0] in days}
+    stored = tables.read("unique_events", held)
+    arrived = in_file.where(F.col("src_file").eqNullSafe(F.col("first"))).select(*EVENT, "day", "src_file")
+    # Most events are of days without stored ones and need not be compared.
+    late = F.col("day").isin(set(held.values()))
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}")) for c in EVENT]
-    new = arrived.join(stored.alias("s"), same, "left_anti").withColumn("_part", F.concat("day", F.lit(f"{RUN}{run}")))
+    new = (arrived.where(late).alias("a").join(stored.alias("s"), same, "left_anti").unionByName(arrived.where(~late))
+           .withColumn("_part", F.concat("day", F.lit(f"{RUN}{run}"))))
     written = tables.write_split("unique_events", new, "_part")
 
     first = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("new_events")).withColumnRenamed("src_file", "_file")

@@ -68,3 +68,8 @@ def test_landing_files_load_once(spark, odd, tmp_path):
             tables = log_runs.ingest_unique(*args)
             assert _rows(tables.read("unique_events").drop("src_file")) == _rows(log.drop("src_file").distinct())
     assert tables.read("log_files").agg(F.sum("rows")).first()[0] == 2 * log.count()
+
+
+def test_events_are_shuffled_once_to_count_them(spark, odd):
+    plan = log_runs.count_in_files(read_table(spark, odd, "log_events"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
