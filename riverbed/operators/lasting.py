@@ -148,16 +148,18 @@ class LastingTables:
         return self._files(table, [path] if rows else [])
 
     def write_split(self, table: str, df: DataFrame, column: str, counts: dict[str, int] | None = None,
-                    order: Sequence[str] = ()) -> DataFrame:
+                    order: Sequence[str] = (), gathered: bool = False) -> DataFrame:
         """Write many parts anew in one job, from the rows whose ``column`` names each.
         ``order`` sorts the rows of each file, so lookups by these columns skip most of it.
         ``counts`` may give the rows of each, which are counted from the written files
-        otherwise.  Returns the written rows with their ``part``."""
+        otherwise.  ``gathered`` says that ``df`` comes from files that each hold one part, so
+        its rows need not be shuffled again.  Returns the written rows with their ``part``."""
         layout = self.layouts[table]
         path = f"{self.root}/{layout.folder}/split-{uuid.uuid4().hex[:8]}"
         # Rebalancing gathers a part's rows in few files, and splits a very large part.
-        out = (df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields], F.col(column).alias("part"))
-               .hint("rebalance", "part").sortWithinPartitions("part", *order).write.partitionBy("part").format(layout.format))
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields], F.col(column).alias("part"))
+        out = ((rows if gathered else rows.hint("rebalance", "part"))
+               .sortWithinPartitions("part", *order).write.partitionBy("part").format(layout.format))
         (out.option("compression", layout.compression) if layout.compression else out).save(path)
         fields = StructType([*layout.schema.fields, StructField("part", StringType())])
         written = self.spark.read.schema(fields).format(layout.format).load(path)

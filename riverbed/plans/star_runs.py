@@ -78,8 +78,9 @@ def _store(tables: LastingTables, rows: DataFrame) -> DataFrame:
     tables.write_split("songplays", staged.select(
         md5_surrogate_key("sessionId", "start_time").alias("songplay_id"), "start_time", F.col("userId").alias("userid"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("sessionid"), "location",
-        F.col("userAgent").alias("useragent"), "part"), "part", counts)
-    tables.write_split("time", staged.select("start_time", *calendar_parts("start_time"), "part"), "part", counts)
+        F.col("userAgent").alias("useragent"), "part"), "part", counts, gathered=True)
+    tables.write_split("time", staged.select("start_time", *calendar_parts("start_time"), "part"), "part", counts,
+                       gathered=True)
     return staged
 
 

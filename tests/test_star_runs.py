@@ -96,3 +96,12 @@ def test_refresh_takes_files_once_and_fails_without_songs(spark, inputs, tmp_pat
     songs.drop("src_file").write.json(f"{tmp_path}/landing/song_data/all")
     for _ in range(2):
         _same(star_runs.refresh_star(*args), log, songs)
+
+
+def test_gathered_rows_are_written_as_they_lie(spark, tmp_path):
+    """Rows that already lie by part are not shuffled again, so every task writes its own file."""
+    tables = _fresh(spark, tmp_path)
+    rows = spark.range(0, 40, 1, 4).selectExpr(
+        "cast(id AS string) AS userid", "'f' AS firstname", "'l' AS lastname", "'F' AS gender", "'free' AS level", "'a' AS part")
+    written = tables.write_split("users", rows, "part", gathered=True)
+    assert written.count() == 40 and len(written.inputFiles()) == 4
