@@ -28,16 +28,17 @@ from riverbed.streaming.ingest import take_new_files
 STEP_TRUSTED = StructType([
     StructField(c, (schemas.STEP_TRAINER if c in schemas.STEP_TRAINER.fieldNames() else schemas.CUSTOMER)[c].dataType)
     for c in lake.STEP_TRUSTED_COLUMNS])
+#: JSON repeats every column name in every row, so all zones are stored compressed.
 ZONES = {
-    "customer_landing": Layout(schemas.CUSTOMER, "customer/landing", "json"),
-    "accelerometer_landing": Layout(schemas.ACCELEROMETER, "accelerometer/landing", "json"),
-    "step_trainer_landing": Layout(schemas.STEP_TRAINER, "step_trainer/landing", "json"),
+    "customer_landing": Layout(schemas.CUSTOMER, "customer/landing", "json", "gzip"),
+    "accelerometer_landing": Layout(schemas.ACCELEROMETER, "accelerometer/landing", "json", "gzip"),
+    "step_trainer_landing": Layout(schemas.STEP_TRAINER, "step_trainer/landing", "json", "gzip"),
     "customer_trusted": Layout(schemas.CUSTOMER, "customer/trusted", "json", "gzip"),
-    "accelerometer_trusted": Layout(schemas.ACCELEROMETER, "accelerometer/trusted", "json"),
-    "customer_curated": Layout(schemas.CUSTOMER, "customer/curated", "json"),
-    "step_trainer_trusted": Layout(STEP_TRUSTED, "step_trainer/trusted", "json"),
+    "accelerometer_trusted": Layout(schemas.ACCELEROMETER, "accelerometer/trusted", "json", "gzip"),
+    "customer_curated": Layout(schemas.CUSTOMER, "customer/curated", "json", "gzip"),
+    "step_trainer_trusted": Layout(STEP_TRUSTED, "step_trainer/trusted", "json", "gzip"),
     "machine_learning_curated": Layout(StructType([*STEP_TRUSTED, *schemas.ACCELEROMETER]),
-                                       "machine_learning/curated", "json"),
+                                       "machine_learning/curated", "json", "gzip"),
 }
 
 

@@ -95,3 +95,10 @@ def test_withdrawn_people_leave_tables_and_files(spark, tmp_path):
         assert spark.read.option("recursiveFileLookup", "true").text(files).where("value like '%b@x%'").count() == 0
     again = lake_runs.withdraw_consent(lake_runs.zone_tables(spark, zones.root, zones.database), customers)
     assert {(r.rows_before, r.rows_removed) for r in again.collect()} == {(after, 0) for *_, after in report}
+
+
+def test_zone_files_are_compressed(spark, landing, tmp_path):
+    zones = _fresh(spark, tmp_path)
+    lake_runs.promote(zones, {t: df.limit(50) for t, df in landing.items()})
+    files = [f for t in lake_runs.ZONES for f in zones.read(t).inputFiles()]
+    assert files and all(f.endswith(".json.gz") for f in files)
