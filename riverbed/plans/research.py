@@ -26,18 +26,28 @@ def _people(customers: DataFrame) -> DataFrame:
     return customers.select(person("email").alias("person")).where("person IS NOT NULL").distinct()
 
 
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt by some columns over all shuffle partitions.  Repeats can then be removed in
+    place, and a task holds only its share of them.  A given number of partitions stays as it
+    is; otherwise Spark would merge them into few large ones."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def true_devices(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """``(person, device_serial, shared_instants)`` of each person and serial that are each
     other's only partner with the most shared milliseconds.
 
     Repeated readings are removed before the join, and shared instants are counted where the
-    join makes them, so only one row per pair of person and serial is shuffled on.  Users who
+    join makes them, so only one row per pair of person and serial is shuffled on.  Readings are
+    spread by their instant first: removing repeats where the files are read would hold all
+    rows of a file in the memory of one task.  Users who
     are no person leave after that, by an inner join, which stays behind the counting as a semi
     join would not: readings are never gathered by person, as one may hold a large share."""
     phones = readings.select(person("user").alias("person"), F.col("timestamp").alias("at")).where(
-        "person IS NOT NULL").distinct()
+        "person IS NOT NULL").transform(_spread, "at").distinct()
     devices = (steps.where("serialnumber IS NOT NULL")
-               .select(F.col("serialnumber").alias("device_serial"), F.col("sensorreadingtime").alias("at")).distinct())
+               .select(F.col("serialnumber").alias("device_serial"), F.col("sensorreadingtime").alias("at"))
+               .transform(_spread, "at").distinct())
     pairs = phones.join(devices, "at").groupBy("person", "device_serial").agg(
         F.count(F.lit(1)).alias("shared_instants")).join(_people(customers), "person")
 
@@ -80,11 +90,13 @@ def research_training_set(customers: DataFrame, readings: DataFrame, steps: Data
     released = true_devices(customers, readings, steps).join(consenting_people(customers), "person", "left_semi")
     # One row per device is hashed, so the readings of a busy device pass by without being sorted.
     owners = released.select("person", F.col("device_serial").alias("serialnumber")).hint("shuffle_hash")
-    device = (steps.join(owners, "serialnumber")
-              .select("person", "sensorreadingtime", "distancefromobject").distinct())
+    # Rows are spread before repeats are removed, so a task holds a share of them, not a whole file.
+    instant = ["person", "sensorreadingtime"]
+    device = (steps.join(owners, "serialnumber").select(*instant, "distancefromobject")
+              .transform(_spread, *instant).distinct())
     phone = readings.select(person("user").alias("person"), F.col("timestamp").alias("sensorreadingtime"),
-                            "x", "y", "z").distinct()
-    return device.join(phone, ["person", "sensorreadingtime"]).select(
+                            "x", "y", "z").transform(_spread, *instant).distinct()
+    return device.join(phone, instant).select(
         F.sha2(F.concat(F.lit(key), "person"), 256).alias("subject_id"),
         "sensorreadingtime", "distancefromobject", "x", "y", "z")
 

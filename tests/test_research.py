@@ -70,3 +70,11 @@ def test_feature_windows_keep_people_and_seconds_apart(spark):
     assert sorted(tuple(r) for r in research.feature_windows(training).collect()) == [
         ("a", 1000, 2, 1.5, 2.0, 0.5, 3.0, 2.0, 4.0), ("a", 2000, 1, 1.0, 0.0, 0.0, 1.0, 0.0, None),
         ("b", 1000, 1, 0.0, 2.0, 0.0, 2.0, 0.0, 8.0)]
+
+
+def test_readings_are_spread_before_repeats_are_removed(inputs):
+    """Removing repeats where files are read would hold all rows of a file in one task."""
+    plan = research.research_training_set(*inputs)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    instants = [below for line, below in zip(plan, plan[1:]) if "Aggregate [" in line and
+                any(f"{at}#" in line.split("],")[0] for at in ("at", "sensorreadingtime"))]
+    assert len(instants) == 4 and all("RepartitionByExpression" in line for line in instants), "\n".join(plan)
