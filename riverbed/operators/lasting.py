@@ -104,7 +104,8 @@ class LastingTables:
     def _files(self, table: str, paths: list[str]) -> DataFrame:
         layout = self.layouts[table]
         if not paths:
-            return self.spark.createDataFrame([], layout.schema)
+            # The filter tells the optimizer that there are no rows, so joins with them are left out.
+            return self.spark.createDataFrame([], layout.schema).where(F.lit(False))
         return self.spark.read.schema(layout.schema).format(layout.format).load(paths)
 
     def coming(self, table: str) -> dict[str, Part]:

@@ -88,7 +88,8 @@ def lakehouse_run(spark: SparkSession, landing_root: str, zone_root: str, databa
     Progress is kept below ``zone_root``.  Without new files nothing changes."""
     zones = zone_tables(spark, zone_root, database)
     sources = {t: (f"{landing_root.rstrip('/')}/{entity}/landing", schema) for entity, t, schema in lake.LANDING_ENTITIES}
-    take_new_files(spark, sources, f"{zones.root}/_progress", lambda rows, batch: promote(zones, rows, batch), spelled)
+    take_new_files(spark, sources, f"{zones.root}/_progress", lambda rows, batch: promote(zones, rows, batch), spelled,
+                   file_names=False)
     return spark.createDataFrame([(t, zones.rows(t)) for t in ZONES], "zone_table string, row_count bigint")
 
 

@@ -88,22 +88,25 @@ def filter_stream(spark: SparkSession, root: str, pattern: str, schema: StructTy
 
 
 def take_new_files(spark: SparkSession, sources: dict[str, tuple[str, StructType]], checkpoint: str,
-                   take: Callable[[dict[str, DataFrame], int], None], spelled: dict[str, str] | None = None) -> None:
+                   take: Callable[[dict[str, DataFrame], int], None], spelled: dict[str, str] | None = None,
+                   file_names: bool = True) -> None:
     """Hand all JSON files that arrived in several folders since the last call to ``take``,
     as one batch: the new rows of each source, and the batch's number.
 
     Which files a batch has is recorded before ``take`` runs; after a failure the next call
     repeats the batch with the same files and number.  Without new files ``take`` is not
     called.  ``spelled`` gives the spelling of keys that differ from the column names.  Each
-    row has the path of its file, relative to its source's folder, as ``src_file``."""
+    row has the path of its file, relative to its source's folder, as ``src_file``, unless
+    ``file_names`` is off, which keeps the stored batch much smaller."""
     spelled, streams = spelled or {}, []
-    structs = {n: StructType([*schema.fields, StructField("src_file", StringType())]) for n, (_, schema) in sources.items()}
+    extra = [StructField("src_file", StringType())] if file_names else []
+    structs = {n: StructType([*schema.fields, *extra]) for n, (_, schema) in sources.items()}
     for name, (folder, schema) in sources.items():
         keys = StructType([StructField(spelled.get(f.name, f.name), f.dataType) for f in schema.fields])
         rows = (spark.readStream.schema(keys).option("recursiveFileLookup", "true").option("mode", "FAILFAST")
                 .option("maxFileAge", "36500d").json(folder))
         own = F.struct(*[F.col(f"`{k.name}`").alias(f.name) for k, f in zip(keys.fields, schema.fields)],
-                       relative_file_path(folder).alias("src_file"))
+                       *[relative_file_path(folder).alias(f.name) for f in extra])
         streams.append(rows.select(*[(own if n == name else F.lit(None).cast(s)).alias(n) for n, s in structs.items()]))
 
     def run(batch: DataFrame, number: int) -> None:

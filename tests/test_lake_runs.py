@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import as_bag
 from riverbed.plans import lake, lake_runs
+from riverbed.session import work_dir
 from riverbed.sources.tables import read_table
 
 LANDING = [t for _, t, _ in lake.LANDING_ENTITIES]
@@ -102,3 +103,12 @@ def test_zone_files_are_compressed(spark, landing, tmp_path):
     lake_runs.promote(zones, {t: df.limit(50) for t, df in landing.items()})
     files = [f for t in lake_runs.ZONES for f in zones.read(t).inputFiles()]
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_joins_with_tables_still_empty_are_left_out(spark):
+    """A first run would otherwise shuffle every reading to join it with nothing."""
+    zones = lake_runs.zone_tables(spark, work_dir(spark, "empty_zones"), f"lake_{uuid.uuid4().hex[:10]}")
+    readings = spark.range(3).selectExpr("'ann@x' AS user", "id AS timestamp", "0.5F AS x", "0F AS y", "0F AS z")
+    joined = lake.accelerometer_trusted(readings, zones.read("customer_trusted"))
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "empty" in plan, plan
