@@ -19,6 +19,9 @@ def file_stream(spark: SparkSession, root: str, pattern: str, schema: StructType
     """A streaming frame over files matching ``root/pattern``, oldest first,
     with each row's file path relative to ``root`` if ``file_column`` is set.
 
+    An empty ``pattern`` takes every file of the folder.  That is quicker where files are many:
+    the folder is listed once, while Spark looks up the matches of a pattern one by one.
+
     A batch is limited by its number of files or by their size, not both.  Each batch has
     a fixed cost, so where files are many and small only a size keeps batches few.
 

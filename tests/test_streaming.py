@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from riverbed import schemas
 from riverbed.session import work_dir
 from riverbed.streaming import jobs
-from riverbed.streaming.ingest import ingest_files
+from riverbed.streaming.ingest import file_stream, ingest_files, run_available
 
 
 def _local(p):
@@ -107,3 +107,20 @@ def test_small_sensor_files_share_a_batch(spark):
             got = job(spark, landing, "*.json", customers, f"{own}/out", f"{own}/ckpt", max_bytes_per_trigger=2**20)
             assert got.count() == 12 * (wave + 1)
             assert len([f for f in os.listdir(_local(f"{own}/ckpt/commits")) if f.isdigit()]) == batches
+
+
+def test_a_folder_of_many_files_is_listed_without_a_spark_job(spark):
+    """Made-up files; those of other kinds of names, such as a writer's marker, are passed over."""
+    root = work_dir(spark, "many_files")
+    os.makedirs(_local(root))
+    for name in (*(f"{i:02d}.json" for i in range(40)), "_SUCCESS"):
+        with open(f"{_local(root)}/{name}", "w", encoding="utf-8") as fh:
+            fh.write('{"v": "%s"}\n' % name)
+    spark.sparkContext.setJobGroup("many_files", "open a folder")
+    try:
+        stream = file_stream(spark, root, "", StructType.fromDDL("v string"))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("many_files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    run_available(stream.writeStream.format("parquet").option("path", f"{root}-out/table"), f"{root}-out/checkpoint")
+    assert spark.read.parquet(f"{root}-out/table").distinct().count() == 40
